@@ -15,6 +15,7 @@ MODULES = (quality_jobs, report_jobs)
 TIE_SENSITIVE = {
     "hourly_load_profile", "shift_comparison", "site_daily_rollup", "monthly_site_report",
     "top_meters_by_usage", "peak_exceedances_by_limit", "usage_anomaly_scores",
+    "correction_audit",
 }
 
 
