@@ -36,7 +36,7 @@ def approx_usage_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataF
                                             for i, q in enumerate(QUANTILES)])
 
 
-def approx_distinct_readings(readings: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_readings(readings: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """Exact line count and estimated distinct (meter, time) readings per
     site and month; `rsd` is the sketch's relative standard deviation."""
     r = _site_month(readings)
