@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import compare_with_sql
+from compare import compare_with_sql
 from wattline.plans import kpi_jobs as J
 
 CASES = [
