@@ -39,10 +39,19 @@ def current_readings(readings: DataFrame, ts: str = "reading_time",
     return out
 
 
-def current_from_raw(raw: DataFrame) -> DataFrame:
+# Columns carried into current readings by default: what the KPIs and
+# reports use. The winner is chosen with one struct per reading, and Spark
+# cannot prune fields out of an aggregated struct, so long free-text columns
+# (operator notes) stay out unless asked for.
+CURRENT_COLUMNS = ("meter_id", "site_code", "upload_id", "date", "usage_kwh", "co2tco2",
+                   "lagging_current_power_factor", "leading_current_power_factor",
+                   "load_type", "received_at")
+
+
+def current_from_raw(raw: DataFrame, columns=CURRENT_COLUMNS) -> DataFrame:
     """Current readings straight from raw lines: parsed time, NaN power
-    factors as null, labels as sent."""
-    with_t = with_reading_time(raw)
+    factors as null, labels as sent. Only `columns` are carried."""
+    with_t = with_reading_time(raw.select(*columns)).drop("date")
     return current_readings(with_t).withColumns({
         "lagging_current_power_factor": C.nan_to_null("lagging_current_power_factor"),
         "leading_current_power_factor": C.nan_to_null("leading_current_power_factor"),
