@@ -79,7 +79,6 @@ CHANGE_SCHEMA = ("meter_id long, day int, t long, site string, d_n long, "
                  "d_usage double, d_nonnull long")
 SLOT_STATE_SCHEMA = ("t array<long>, rec array<long>, up array<long>, "
                      "usage array<double>, site array<string>")
-_SLOT_COLS = ["t", "rec", "up", "usage", "site"]
 
 
 def _keyed(stream: DataFrame) -> DataFrame:
@@ -96,46 +95,53 @@ def _keyed(stream: DataFrame) -> DataFrame:
                     C.normalize_site("site_code").alias("site")))
 
 
-def _latest_per_slot(df: pd.DataFrame) -> pd.DataFrame:
-    return df.sort_values(["t", "rec", "up"], kind="mergesort").groupby("t", sort=False).tail(1)
+def _present(x) -> bool:
+    return x is not None and not (isinstance(x, float) and np.isnan(x))
 
 
 def _slot_changes(key: tuple, batches: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
     """Per (meter, day): keep the current copy of each reading time and emit
-    what changed - a retraction of the replaced copy and the new one."""
+    what changed - a retraction of the replaced copy and the new one.
+
+    A group holds at most one day of one meter, so a plain pass over its
+    rows is cheaper than frame operations."""
     meter_id, day = key
-    new = _latest_per_slot(pd.concat(list(batches), ignore_index=True)[_SLOT_COLS])
+    cur = {}
     if state.exists:
-        t, rec, up, usage, site = state.get
-        old = pd.DataFrame({"t": t, "rec": rec, "up": up, "usage": usage, "site": site})
-    else:
-        old = pd.DataFrame({c: pd.Series(dtype=d) for c, d in
-                            zip(_SLOT_COLS, ["int64", "int64", "int64", "float64", "object"])})
-    both = new.merge(old, on="t", how="left", suffixes=("", "_old"))
-    newer = (both["rec_old"].isna() | (both["rec"] > both["rec_old"])
-             | ((both["rec"] == both["rec_old"]) & (both["up"] > both["up_old"])))
-    won = both[newer]
-    if won.empty:
+        for t, rec, up, u, site in zip(*state.get):
+            cur[t] = (rec, up, u, site)
+    t_out, site_out, dn_out, du_out, dnn_out = [], [], [], [], []
+
+    def emit(sign, site, u):
+        site_out.append(site)
+        dn_out.append(sign)
+        ok = _present(u)
+        du_out.append(sign * u if ok else 0.0)
+        dnn_out.append(sign if ok else 0)
+
+    for pdf in batches:
+        rows = zip(pdf["t"].tolist(), pdf["rec"].tolist(), pdf["up"].tolist(),
+                   pdf["usage"].tolist(), pdf["site"].tolist())
+        for t, rec, up, u, site in rows:
+            old = cur.get(t)
+            if old is not None and (rec, up) <= (old[0], old[1]):
+                continue
+            if old is not None:
+                t_out.append(t)
+                emit(-1, old[3], old[2])
+            t_out.append(t)
+            emit(1, site, u)
+            cur[t] = (rec, up, u if _present(u) else None, site)
+    if not t_out:
         return
-    had_old = won["rec_old"].notna()
-    retract = won[had_old]
-    changes = pd.concat([
-        pd.DataFrame({"t": retract["t"], "site": retract["site_old"], "d_n": -1,
-                      "d_usage": -retract["usage_old"].fillna(0.0),
-                      "d_nonnull": -retract["usage_old"].notna().astype("int64")}),
-        pd.DataFrame({"t": won["t"], "site": won["site"], "d_n": 1,
-                      "d_usage": won["usage"].fillna(0.0),
-                      "d_nonnull": won["usage"].notna().astype("int64")}),
-    ], ignore_index=True)
-    current = pd.concat([old[~old["t"].isin(won["t"])], won[_SLOT_COLS]], ignore_index=True)
-    state.update((current["t"].astype("int64").tolist(), current["rec"].astype("int64").tolist(),
-                  current["up"].astype("int64").tolist(),
-                  [None if np.isnan(x) else float(x) for x in current["usage"].astype("float64")],
-                  current["site"].tolist()))
-    changes.insert(0, "day", day)
-    changes.insert(0, "meter_id", meter_id)
-    yield changes.astype({"d_n": "int64", "d_nonnull": "int64", "d_usage": "float64"})
+    keys = list(cur)
+    state.update((keys, [cur[k][0] for k in keys], [cur[k][1] for k in keys],
+                  [cur[k][2] for k in keys], [cur[k][3] for k in keys]))
+    yield pd.DataFrame({"meter_id": meter_id, "day": day, "t": pd.Series(t_out, dtype="int64"),
+                        "site": site_out, "d_n": pd.Series(dn_out, dtype="int64"),
+                        "d_usage": pd.Series(du_out, dtype="float64"),
+                        "d_nonnull": pd.Series(dnn_out, dtype="int64")})
 
 
 def current_reading_changes(stream: DataFrame) -> DataFrame:
