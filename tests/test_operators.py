@@ -235,3 +235,21 @@ def test_duplicates_count_nulls_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "a")], "a long, b string")
     assert quality.duplicate_count(df).first()["n_duplicates"] == 2
     assert quality.duplicate_count(df.limit(0)).first()["n_duplicates"] == 0
+
+
+def test_exact_quantiles_match_numpy_on_ties_and_tiny_groups(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    groups = {
+        "one": [5.0],
+        "two": [1.0, 9.0],
+        "equal": [3.0] * 50,
+        "hot": [0.0] * 3000 + list(rng.normal(100, 20, 2000).round(2)),
+        "wide": list(rng.exponential(50, 7001).round(3)),
+    }
+    rows = [(k, float(v)) for k, vs in groups.items() for v in vs] + [("wide", None)]
+    df = spark.createDataFrame(rows, "column string, value double")
+    got = {(r["column"], r["q"]): r["value"] for r in quality.exact_quantiles(df).collect()}
+    for k, vs in groups.items():
+        for q in (0.25, 0.5, 0.75):
+            assert got[(k, q)] == pytest.approx(float(np.percentile(vs, q * 100)), abs=1e-9)
