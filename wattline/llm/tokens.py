@@ -2,26 +2,22 @@
 
 Byte-pair merges never cross the white space between two words, so a text's
 ids are those of its words, each taken with the space before it. Words repeat,
-so each worker remembers the ids of repeated words and hands only the others
-to the tokenizer.
+so each worker remembers the ids of the words it met lately and hands only new
+ones to the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 600_000
-MARK = "|"
+REMEMBERED = 500_000
 _WIDE_GAP = re.compile(r"\s ")
-_WORD = re.compile(r"(?s)[^\s|]([^|]*[^\s|])?")
-_SPACED_WORD = re.compile(r"(?s) [^\s|]([^|]*[^\s|])?")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,63 +36,62 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.spaced = spaced
-        self.known: dict[str, bytes] = {}
-        (self.mark,) = self.tokenizer.encode(
-            f" {MARK}", add_special_tokens=False).ids
-
-    def _pieces(self, text: str) -> list[str]:
-        """Parts of a text that can be encoded apart. A cut before a space is
-        safe only where the character before it is no white space."""
+        # the tokens that open a word (byte level) or close one
+        self.edge = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.edge[i] = token.startswith("\u0120") if spaced else token.endswith("</w>")
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _pieces(self, text: str) -> list[str] | None:
+        """The words of a text, each with the space before it if that counts;
+        None for a text whose gaps are wider, which is encoded as a whole."""
         if not self.spaced:
             return text.split(" ")
-        if text[:1] != " " and "\0" not in text and not _WIDE_GAP.search(text):
-            return text.replace(" ", "\0 ").split("\0")
-        pieces, open_ = [], None
-        for word in text.split(" "):
-            if open_ is None:
-                open_ = word
-            elif open_ and not open_[-1].isspace():
-                pieces.append(open_)
-                open_ = " " + word
-            else:
-                open_ += " " + word
-        return [*pieces, open_]
+        if not text or text[0] == " " or text[-1].isspace() or "\0" in text or _WIDE_GAP.search(text):
+            return None
+        return text.replace(" ", "\0 ").split("\0")
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of distinct pieces. Plain words go to the tokenizer as one text
-        with a mark between them, which costs far less than a call for each."""
-        alone = _SPACED_WORD if self.spaced else _WORD
-        plain = [p for p in pieces if alone.fullmatch(p)]
-        other = [p for p in pieces if not alone.fullmatch(p)]
-        got = {p: _bytes(e.ids) for p, e in zip(other, self.tokenizer.encode_batch_fast(
-            other, add_special_tokens=False))}
+        """Ids of distinct pieces. Plain words go to the tokenizer many at a
+        time, as one text, and are told apart by the tokens at their edges."""
+        plain = [p for p in pieces if p[:1] == " "] if self.spaced else [
+            p for p in pieces if p.isalpha()]
+        got, join = {}, "" if self.spaced else " "
         for at in range(0, len(plain), 256):
             part = plain[at:at + 256]
-            joined = f" {MARK}".join(part) if self.spaced else f" {MARK} ".join(part)
             ids = np.array(self.tokenizer.encode_batch_fast(
-                [joined], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(ids == self.mark) * 4
-            raw, low = ids.tobytes(), 0
-            for p, high in zip(part, [*ends.tolist(), len(raw)], strict=True):
-                got[p] = raw[low:high]
-                low = high + 4
+                [join.join(part)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(self.edge[ids])
+            if len(cuts) == len(part):
+                cuts = [*(4 * cuts).tolist(), 4 * len(ids)] if self.spaced else [
+                    0, *(4 * cuts + 4).tolist()]
+                raw = ids.tobytes()
+                got.update(zip(part, [raw[low:high] for low, high in zip(cuts, cuts[1:])]))
+        if len(got) < len(pieces):
+            other = [p for p in pieces if p not in got]
+            got.update(zip(other, self._whole(other)))
         return got
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens."""
         cut = [self._pieces(t) for t in texts]
-        met = Counter(chain.from_iterable(cut))
-        ids = self._encode_new([p for p in met if p not in self.known])
-        again = {p: got for p, got in ids.items() if met[p] > 1}
-        ids.update((p, self.known[p]) for p in met if p not in ids)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        self.known.update(again)
-        return [b"".join([ids[p] for p in pieces]) for pieces in cut]
-
-
-def _bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+        recent, older = self.recent, self.older
+        new = set(chain.from_iterable(filter(None, cut))).difference(recent)
+        if older:
+            again = new.intersection(older)
+            recent.update((p, older[p]) for p in again)
+            new -= again
+        recent.update(self._encode_new(list(new)))
+        if len(recent) > REMEMBERED:
+            self.recent, self.older = {}, recent
+        find = recent.__getitem__
+        return [self._whole([t])[0] if pieces is None else b"".join(map(find, pieces))
+                for t, pieces in zip(texts, cut)]
 
 
 @lru_cache(maxsize=4)

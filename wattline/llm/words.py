@@ -63,16 +63,17 @@ class Words:
         return self.hashes[self.first[i]:self.first[i + 1]]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Hash every word of a batch given as bytes and text offsets."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> Words:
+    """Hash every word of a batch given as bytes and text offsets. `space`
+    marks the bytes that part words."""
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     hashes, starts, ends = [], [], []
     at, powers = 0, _powers(64)
     while at < len(data):
-        to = _cut(data, edge, at)
+        to = _cut(data, edge, at, space)
         part = _LOWER[data[at:to]]
-        word = ~_SPACE[part]
+        word = ~space[part]
         head = word.copy()
         head[1:] &= ~word[:-1] | edge[at + 1:to]
         start = np.flatnonzero(head)
@@ -98,41 +99,37 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> Words:
                  np.concatenate(ends))
 
 
-def _cut(data: np.ndarray, edge: np.ndarray, at: int) -> int:
+def _cut(data: np.ndarray, edge: np.ndarray, at: int, space: np.ndarray) -> int:
     """The end of the slice that begins at `at`: no word lies across it."""
     to, size = at, SLICE_BYTES
     while to < len(data):
         lo, to = to, min(len(data), to + size)
         if to == len(data):
             break
-        free = np.flatnonzero(_SPACE[data[lo:to]] | edge[lo + 1:to + 1])
+        free = np.flatnonzero(space[data[lo:to]] | edge[lo + 1:to + 1])
         if len(free):
             return lo + int(free[-1]) + 1
     return to
 
 
-def shingle_sets(words: Words, k: int) -> list[np.ndarray]:
-    """Each text's set of k-word shingles as sorted distinct 64-bit hashes.
+def shingle_hashes(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """All k-word shingles of a batch, in order, repeats included, and the
+    offsets of each text's part.
 
     A text with fewer than k words has its whole word sequence as its only
-    shingle; a text without words has an empty set.
+    shingle; a text without words has none.
     """
     h, n = words.hashes, np.diff(words.first)
-    if len(h) >= k:
-        total = np.zeros(len(h) - k + 1, np.uint64)
-        for j in range(k):
-            total = mix(total + h[j:len(h) - k + 1 + j] + _ODD)
-    else:
-        total = np.zeros(0, np.uint64)
-    sets = []
-    for first, count in zip(words.first[:-1].tolist(), n.tolist()):
-        if count >= k:
-            sets.append(np.unique(total[first:first + count - k + 1]))
-        elif count:
-            whole = np.zeros(1, np.uint64)
-            for word in h[first:first + count]:
-                whole = mix(whole + word + _ODD)
-            sets.append(whole + np.uint64(count))
-        else:
-            sets.append(np.zeros(0, np.uint64))
-    return sets
+    total = np.zeros(max(0, len(h) - k + 1), np.uint64)
+    for j in range(k):
+        total = mix(total + h[j:j + len(total)] + _ODD)
+    count = np.where(n >= k, n - k + 1, np.minimum(n, 1))
+    first = np.concatenate([[0], np.cumsum(count)])
+    at = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], count)
+    out = total[np.minimum(at, max(0, len(total) - 1))] if len(total) else np.zeros(len(at), np.uint64)
+    for i in np.flatnonzero((n > 0) & (n < k)).tolist():
+        whole = np.full(1, n[i], np.uint64)
+        for word in words.of(i):
+            whole = mix(whole + word + _ODD)
+        out[first[i]] = whole[0]
+    return out, first
