@@ -44,7 +44,39 @@ def test_run_etl_fails_and_writes_nothing_on_bad_time(spark):
     target = os.path.join(_fresh(), "t")
     with pytest.raises(Exception):
         etl.run_etl(spark, bad, target)
-    assert not os.path.exists(os.path.join(target, "_SUCCESS"))
+    assert not os.path.exists(target)
+
+
+def test_failed_load_leaves_the_stored_table(spark, small_dir):
+    target = os.path.join(_fresh(), "t")
+    good = _raw(spark, small_dir)
+    etl.run_etl(spark, good, target)
+    # Made-up impossible date.
+    bad = good.limit(5).withColumn("date", F.lit("31/02/2018 00:15"))
+    with pytest.raises(Exception):
+        etl.run_etl(spark, bad, target)
+    stored = spark.read.parquet(target)
+    assert stored.count() == good.count()
+    assert stored.exceptAll(etl.prepare(good)).count() == 0
+    clean = etl.prepare(good)
+    sinks.write_snapshot(clean, target)
+    with pytest.raises(Exception):
+        sinks.write_snapshot(etl.prepare(bad), target)
+    assert sinks.read_snapshot(spark, target).count() == good.count()
+
+
+def test_one_month_is_written_by_several_tasks(spark, small_dir):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    march = cleaning.clean_readings(_raw(spark, small_dir)).where(F.month("date") == 3)
+    target = os.path.join(_fresh(), "snap")
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4k")
+    try:
+        sinks.write_snapshot(march.repartition(8), target)
+    finally:
+        spark.conf.set(size, before)
+    stored = sinks.read_snapshot(spark, target)
+    assert len(stored.inputFiles()) > 1 and stored.count() == march.count()
 
 
 def test_csv_reader_round_trip_and_failfast(spark):

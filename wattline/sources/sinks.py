@@ -2,13 +2,14 @@
 star schema.
 
 Every writer replaces its target in full (schema included) and writes no
-row index; Spark's write commit protocol makes a failed task or a lost
-executor leave no partial output behind.
+row index. A new load is written beside the stored one and takes its place
+only once it is complete, so a failed load leaves the stored table as it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +17,49 @@ from pyspark.sql import functions as F
 from wattline.functions import columns as C
 from wattline.operators.dimensions import (dim_date, dim_load_type, dim_shift, dim_time,
                                            dim_week_status, fact_consumption)
+from wattline.session import run_dir
 
 MONTH_COLUMN = "month"
 STAR_RELATIONS = ("fact_consumption", "dim_load_type", "dim_week_status", "dim_time",
                   "dim_date", "dim_shift")
 
 
+def replace_folder(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+    """Replace the table folder `target` by what `write(folder)` writes.
+
+    The earlier table is kept next to it as `<target>.old-<id>`, to go back to
+    or to remove; nothing that an earlier run stored is deleted here.
+    """
+    files = spark._jvm.org.apache.hadoop.fs
+    path, run = target.rstrip("/"), uuid.uuid4().hex
+    new, now, old = (files.Path(p) for p in (f"{path}.new-{run}", path, f"{path}.old-{run}"))
+    store = now.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        write(new.toString())
+    except Exception:
+        store.delete(new, True)
+        raise
+    if store.exists(now) and not store.rename(now, old):
+        raise OSError(f"cannot move {now} aside; the new load is in {new}")
+    if not store.rename(new, now):
+        if store.exists(old):
+            store.rename(old, now)
+        raise OSError(f"cannot move the new load from {new} to {now}")
+    spark.catalog.refreshByPath(target)
+
+
+def write_by_month(df: DataFrame, folder: str) -> None:
+    """Write rows partitioned by their month. The rows are dealt out by month
+    in parts of moderate size: a month with many rows is written by many
+    tasks, and a small one by one."""
+    (df.hint("rebalance", F.col(MONTH_COLUMN)).write.partitionBy(MONTH_COLUMN).parquet(folder))
+
+
 def write_snapshot(df: DataFrame, target: str, ts: str = "date") -> None:
     """Replace the stored table at `target` with `df`, partitioned by reading
-    month. Static overwrite: months absent from the new load disappear.
-    Rows are clustered by month before the write so each task writes few
-    files per month."""
+    month. Months absent from the new load disappear."""
     out = df.withColumn(MONTH_COLUMN, C.month_start(ts))
-    (out.repartition(MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(MONTH_COLUMN).parquet(target))
+    replace_folder(df.sparkSession, target, lambda folder: write_by_month(out, folder))
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
@@ -69,7 +98,12 @@ def publish_star_schema(spark: SparkSession, clean: DataFrame,
             df.createOrReplaceTempView(name)
         return relations
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    # computed in full before any published table is touched
+    staged = run_dir(spark, "star-schema")
     for name, df in relations.items():
+        df.write.parquet(f"{staged}/{name}")
+    for name in relations:
+        df = spark.read.parquet(f"{staged}/{name}")
         df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
     return {name: spark.table(f"`{database}`.`{name}`") for name in relations}
 
