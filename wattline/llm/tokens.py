@@ -17,6 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 REMEMBERED = 500_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _WIDE_GAP = re.compile(r"\s ")
 
 
@@ -47,7 +48,7 @@ class Encoder:
         """The words of a text, each with the space before it if that counts;
         None for a text whose gaps are wider, which is encoded as a whole."""
         if not self.spaced:
-            return text.split(" ")
+            return text.replace("\n", " ").split(" ")
         if not text or text[0] == " " or text[-1].isspace() or "\0" in text or _WIDE_GAP.search(text):
             return None
         return text.replace(" ", "\0 ").split("\0")
@@ -59,14 +60,20 @@ class Encoder:
     def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
         """Ids of distinct pieces. Plain words go to the tokenizer many at a
         time, as one text, and are told apart by the tokens at their edges."""
-        plain = [p for p in pieces if p[:1] == " "] if self.spaced else [
-            p for p in pieces if p.isalpha()]
+        if self.spaced:
+            plain = [p for p in pieces if p[:1] == " "]
+        else:  # letters, marks, or letters with marks after them
+            stems = [p.rstrip(MARKS) for p in pieces]
+            plain = [p for p, stem in zip(pieces, stems) if p and (not stem or stem.isalpha())]
         got, join = {}, "" if self.spaced else " "
         for at in range(0, len(plain), 256):
             part = plain[at:at + 256]
             ids = np.array(self.tokenizer.encode_batch_fast(
                 [join.join(part)], add_special_tokens=False)[0].ids, "<u4")
             cuts = np.flatnonzero(self.edge[ids])
+            if not self.spaced:
+                ends = np.cumsum([1 + (p[-1] in MARKS and p[0] not in MARKS) for p in part])
+                cuts = cuts[ends - 1] if ends[-1] == len(cuts) else cuts[:0]
             if len(cuts) == len(part):
                 cuts = [*(4 * cuts).tolist(), 4 * len(ids)] if self.spaced else [
                     0, *(4 * cuts + 4).tolist()]
