@@ -33,7 +33,7 @@ from wattline.sources.tables import read_table
 
 COUNTERS = 1 << 20
 BLOCK = 1 << 14
-PARITY_BITS = 256
+PARITY_BITS = 512
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,7 @@ def _describe(shingles: np.ndarray, rarity: np.ndarray, rule: Similarity) -> tup
     n = len(values)
     if n == 0:
         none = np.zeros(0, np.uint32)
-        return 0, 0, np.zeros(0, np.uint64), none, none, np.zeros(4, np.uint64)
+        return 0, 0, np.zeros(0, np.uint64), none, none, np.zeros(PARITY_BITS // 64, np.uint64)
     p = rule.prefix(n)
     order = (rarity[at].astype(np.uint64) << np.uint64(32)) | (values >> np.uint64(32))
     rare = values[np.argsort(order, kind="stable")[:p]]
@@ -189,10 +189,11 @@ def _full_sets(docs: DataFrame, keys: DataFrame, rule: Similarity) -> DataFrame:
                 names=["node", "shingles"])
 
     text = whole_text()
-    wanted = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text")).join(
-        keys, "text_key", "left_semi")
-    return freeze(wanted.select("text").mapInArrow(sets, "node long, shingles binary")
-                  .groupBy("node").agg(F.first("shingles").alias("shingles")), "ngram-full")
+    # copies of a text fall together in the tasks that read them
+    texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text")).groupBy(
+        "text_key").agg(F.first("text").alias("text"))
+    wanted = texts.join(keys, "text_key", "left_semi").select("text")
+    return freeze(wanted.mapInArrow(sets, "node long, shingles binary"), "ngram-full")
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity) -> DataFrame:
