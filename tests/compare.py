@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("meter_readings", "uploads", "meters", "sites")
+TABLES = ("meter_readings", "uploads", "meters", "sites", "site_assignments")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,16 +6,15 @@ from __future__ import annotations
 import pytest
 
 from compare import compare_with_sql
-from wattline.plans import kpi_jobs, quality_jobs, report_jobs
+from wattline.plans import kpi_jobs, monthly_jobs, quality_jobs, report_jobs
 
-MODULES = (quality_jobs, report_jobs)
+MODULES = (monthly_jobs, quality_jobs, report_jobs)
 
 # Jobs on current readings: copies tied on (received_at, upload_id) may
 # legitimately differ, and the copy with repeated keys has such ties.
 TIE_SENSITIVE = {
     "hourly_load_profile", "shift_comparison", "site_daily_rollup", "monthly_site_report",
     "top_meters_by_usage", "peak_exceedances_by_limit", "usage_anomaly_scores",
-    "correction_audit",
 }
 
 

@@ -12,7 +12,9 @@ large its share of the data - concentrates in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions import columns as C
@@ -58,17 +60,36 @@ def current_from_raw(raw: DataFrame, columns=CURRENT_COLUMNS) -> DataFrame:
     })
 
 
+def arrival_value(value: Column, first: bool = False, among: Column | None = None) -> Column:
+    """Aggregate: the value of the latest (or first) arrival, by received_at
+    and then upload_id. Of several lines that tie on both, the smallest
+    non-null value counts. `among` limits the choice to lines where it holds."""
+    sign = 1 if first else -1
+    line = F.struct((F.unix_micros("received_at") * sign).alias("at"),
+                    (F.col("upload_id") * sign).alias("upload"),
+                    value.isNull().alias("missing"), value.alias("value"))
+    return F.min(line if among is None else F.when(among, line))["value"]
+
+
+def settled_readings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per (meter_id, reading_time) with `columns`, each as the latest
+    arrival gives it and NaN as null. Unlike `current_readings`, lines tied on
+    their arrival give one defined result, whatever the order of the rows."""
+    types = dict(raw.dtypes)
+    dated = with_reading_time(raw.where(F.col("date").isNotNull()))
+    return dated.groupBy(*KEY).agg(*[
+        arrival_value(C.nan_to_null(c) if types[c] == "double" else F.col(c)).alias(c)
+        for c in columns])
+
+
 def correction_audit(readings: DataFrame, ts: str = "reading_time") -> DataFrame:
     """Readings that arrived in more than one file, with the first and the
     latest usage value and whether the correction changed it."""
-    order = F.struct("received_at", "upload_id", "usage_kwh")
+    usage = F.col("usage_kwh")
     g = (readings.where(F.col(ts).isNotNull())
-         .groupBy("meter_id", ts)
+         .groupBy("meter_id", F.col(ts).alias("reading_time"))
          .agg(F.count_distinct("upload_id").alias("n_uploads"),
-              F.min(order).alias("_first"),
-              F.max(order).alias("_last")))
-    return (g.where(F.col("n_uploads") >= 2)
-            .select("meter_id", F.col(ts).alias("reading_time"), "n_uploads",
-                    F.col("_first.usage_kwh").alias("first_usage"),
-                    F.col("_last.usage_kwh").alias("latest_usage"))
-            .withColumn("changed", ~F.col("first_usage").eqNullSafe(F.col("latest_usage"))))
+              arrival_value(usage, first=True).alias("first_usage"),
+              arrival_value(usage).alias("latest_usage")))
+    return g.where(F.col("n_uploads") >= 2).withColumn(
+        "changed", ~F.col("first_usage").eqNullSafe(F.col("latest_usage")))

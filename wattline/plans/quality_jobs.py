@@ -66,10 +66,12 @@ def correction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CORRECTION_AUDIT_SQL = DATED_READINGS_SQL + """
+, v AS (SELECT meter_id, t, received_at, upload_id, min(u) AS u
+        FROM r GROUP BY meter_id, t, received_at, upload_id)
 , g AS (SELECT meter_id, t, count(DISTINCT upload_id) AS n_uploads,
-               arg_min(u, (received_at, upload_id)) AS first_usage,
-               arg_max(u, (received_at, upload_id)) AS latest_usage
-        FROM r GROUP BY meter_id, t)
+               arg_min_null(u, (received_at, upload_id)) AS first_usage,
+               arg_max_null(u, (received_at, upload_id)) AS latest_usage
+        FROM v GROUP BY meter_id, t)
 SELECT meter_id, t AS reading_time, n_uploads, first_usage, latest_usage,
        first_usage IS DISTINCT FROM latest_usage AS changed
 FROM g WHERE n_uploads >= 2"""

@@ -14,6 +14,7 @@ READINGS = "meter_readings"
 UPLOADS = "uploads"
 METERS = "meters"
 SITES = "sites"
+SITE_ASSIGNMENTS = "site_assignments"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -39,3 +40,8 @@ def read_meters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_sites(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SITES)
+
+
+def read_site_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each meter was installed, from which day on."""
+    return read_table(spark, base_dir, SITE_ASSIGNMENTS)
