@@ -11,11 +11,12 @@ and a final aggregate.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.config import DEFAULTS, KpiParams
+from wattline.config import DEFAULTS, TREND_DAYS, KpiParams
 from wattline.functions import columns as C
 
 METER_DAY = ("meter_id", "day")
@@ -259,3 +260,47 @@ def daily_kpi_report(current: DataFrame, by: Sequence[str] = METER_DAY,
         "peak_exceedances", "total_co2",
         (F.col("total_usage") - F.lit(params.daily_target)).alias("target_deviation"),
     )
+
+
+# ---------------------------------------------------------------------------
+# A chosen period
+# ---------------------------------------------------------------------------
+
+def period_kpis(settled: DataFrame, start: date, end: date, trend_days: int = TREND_DAYS,
+                params: KpiParams = DEFAULTS) -> DataFrame:
+    """Each meter's KPIs from `start` to `end`, both included, over one current
+    reading per meter and time.
+
+    The trends at both ends and the previous month look back before `start`;
+    a meter without readings in the period has no row. Readings are summed up
+    per meter and day first, so all figures come from one scan and a busy
+    meter's readings are never gathered in one task.
+    """
+    previous = (start.replace(day=1) - timedelta(days=1)).replace(day=1)
+    back = min(previous, start - timedelta(days=trend_days - 1))
+    day, first, last = F.col("day"), F.lit(start), F.lit(end)
+    daily = prepared(settled).where(day.between(F.lit(back), last)).groupBy("meter_id", "day").agg(
+        n_rows().alias("n"), F.sum(usage()).alias("usage"), F.sum(power_factor()).alias("pf"),
+        F.count(power_factor()).alias("n_pf"), off_target_count(params).alias("off"),
+        F.count_if(usage() > F.lit(params.peak_limit)).alias("above"))
+
+    def within(value: str) -> Column:
+        return F.sum(F.when(day >= first, F.col(value)))
+
+    def trend(at: date) -> Column:
+        return F.avg(F.when(day.between(F.lit(at - timedelta(days=trend_days - 1)), F.lit(at)),
+                            F.col("usage")))
+
+    g = daily.groupBy("meter_id").agg(
+        within("n").alias("n_readings"), F.count_if(day >= first).alias("observed_days"),
+        within("usage").alias("total_usage"),
+        (F.try_divide(within("pf"), within("n_pf")) / 100).alias("avg_power_factor"),
+        (within("off") * F.lit(params.interval_hours)).alias("off_target_hours"),
+        within("above").alias("peak_exceedances"),
+        trend(start).alias("trend_start"), trend(end).alias("trend_end"),
+        F.sum(F.when(F.trunc("day", "month") == F.lit(previous), F.col("usage"))).alias("previous_usage"))
+    return g.where(F.col("n_readings").isNotNull()).select(
+        "meter_id", "n_readings", "observed_days", "total_usage",
+        (F.col("total_usage") - F.lit(params.daily_target) * F.col("observed_days"))
+        .alias("target_deviation"), "avg_power_factor", "off_target_hours", "peak_exceedances",
+        "trend_start", "trend_end", "previous_usage", change_ratio().alias("change_ratio"))
