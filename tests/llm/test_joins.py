@@ -96,6 +96,20 @@ def test_changed_questions_are_found_and_inconsistent_ones_are_not(spark, docs_o
     assert {3, 4, 6} <= kept and not kept & {0, 1}
 
 
+def leaks(spark, docs_of, item, texts):
+    """The places of the texts that hold the item."""
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    found = templates.find_leaks(docs_of(texts).selectExpr("doc_id as id", "text"), benchmark)
+    return sorted(r.id for r in found.collect())
+
+
+def test_items_with_added_words_or_longer_values_are_found(spark, docs_of):
+    item = "the long trip to New York took 1,200 minutes and the old train left the station late"
+    texts = [item.replace("took", "really took"), item.replace("New York", "Rome").replace("1,200", "950"),
+             f"{item.replace('New York', 'Rome')} {item.replace('New York', 'Oslo')}", item[:30]]
+    assert leaks(spark, docs_of, item, texts) == [0, 1, 2]
+
+
 def test_decontamination_without_items_or_documents(spark, docs_of):
     none = spark.createDataFrame([], "item_id int, text string")
     assert templates.drop_leaks(docs_of([ITEM]), none).count() == 1

@@ -1,14 +1,18 @@
 """Benchmark decontamination by question templates.
 
 Numbers, capitalised names and units become typed placeholders, in benchmark
-items and documents alike. Windows of the remaining templates are joined by
-hash, so a question is found even when its numbers or names were changed. What
-stood in the placeholders decides the rest: along one alignment every value of
-the item must always have been replaced by the same value.
+items and documents alike; neighbours of one type share a placeholder, so a
+value may change its word count. Windows of the remaining templates are joined
+by hash, so a question is found even when its numbers or names were changed.
+What stood in the placeholders decides the rest: along one alignment every
+value of the item must always have been replaced by the same value. Alignments
+that lie near each other count together, as words may have been added or left
+out between them.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +27,7 @@ from wattline.sources.tables import read_table
 WINDOW = 8
 #: Words of a window that must be words, not placeholders.
 LITERAL = 4
-#: Share of an item's windows that a document must hold.
+#: Share of an item's words that the matching windows of a document must cover.
 SHARE = 0.5
 #: Up to this many benchmark windows are sent to the tasks, 8 bytes each, to
 #: drop the windows of documents that cannot match; beyond it all are joined.
@@ -36,7 +40,8 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
 _GAP = np.ones(256, bool)
 _GAP[[b for b in range(256) if b >= 128 or chr(b).isalnum()]] = False
 _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
-_ROW = "hash long, place int, slots array<long>"
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ROW = "hash long, place int, end int, slots array<long>"
 
 
 def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -58,29 +63,47 @@ def _unit_hashes() -> np.ndarray:
     return word_hashes(raw, np.array([0, len(raw)])).hashes
 
 
-def template_windows(texts: pa.Array, wanted: np.ndarray | None = None):
+def _template(words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols with neighbouring placeholders of one type made one, the
+    first word of each and one more, and the hash of what fills it (0 at
+    literal words)."""
+    n = len(symbols)
+    joined = np.zeros(n, bool)
+    joined[1:] = (symbols[1:] <= _UNIT) & (symbols[1:] == symbols[:-1])
+    joined[words.first[words.first < n]] = False
+    start = np.flatnonzero(~joined)
+    first = np.append(start, n)
+    inside = (np.arange(n) - np.repeat(start, np.diff(first))).astype(np.uint64)
+    held = np.where(symbols > _UNIT, np.uint64(0), mix(words.hashes + inside * _ODD))
+    return symbols[start], first, np.add.reduceat(held, start) if n else held
+
+
+def _windows_of(texts: pa.Array, wanted: np.ndarray | None = None):
     """All windows of a batch with enough literal words: the text's position,
-    the window's place and hash, and the hashes of what fills its slots (0 at
-    literal words). `wanted`, sorted, keeps only those hashes."""
+    the window's first word and the word after it, its hash, and the hashes of
+    what fills its slots (0 at literal words). `wanted`, sorted, keeps only
+    those hashes."""
     words, symbols = _words(texts)
+    symbols, first, held = _template(words, symbols)
     n = max(0, len(symbols) - WINDOW + 1)
     total, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
     for j in range(WINDOW):
-        total = mix(total + symbols[j:j + n] + np.uint64(0x9E3779B97F4A7C15))
+        total = mix(total + symbols[j:j + n] + _ODD)
         literal += symbols[j:j + n] > _UNIT
-    owner = np.searchsorted(words.first, np.arange(n), "right") - 1
-    keep = (np.arange(n) + WINDOW <= words.first[owner + 1]) & (literal >= LITERAL)
+    place, end = first[:n], first[WINDOW:WINDOW + n]
+    owner = np.searchsorted(words.first, place, "right") - 1
+    keep = (end <= words.first[owner + 1]) & (literal >= LITERAL)
     if wanted is not None:
         at = np.searchsorted(wanted, total)
         keep &= (at < len(wanted)) & (wanted[np.minimum(at, len(wanted) - 1)] == total)
     at = np.flatnonzero(keep)
-    held = np.where(symbols > _UNIT, np.uint64(0), words.hashes)
     slots = held[at[:, None] + np.arange(WINDOW)] if len(at) else np.zeros((0, WINDOW), np.uint64)
-    return owner[at], at - words.first[owner[at]], total[at], slots
+    owner = owner[at]
+    return owner, place[at] - words.first[owner], end[at] - words.first[owner], total[at], slots
 
 
 def _windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """The template windows of rows with columns id and text."""
+    """The windows of rows with columns id and text."""
     spark = rows.sparkSession
     sent = None if wanted is None else spark.sparkContext.broadcast(wanted)
 
@@ -88,22 +111,51 @@ def _windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 part = batch.slice(low, 1000)
-                owner, place, hashes, slots = template_windows(
+                owner, place, end, hashes, slots = _windows_of(
                     part["text"], None if sent is None else sent.value)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(pa.array(owner)), pa.array(hashes.view(np.int64)),
-                     pa.array(place.astype(np.int32)), pa.ListArray.from_arrays(
+                     pa.array(place.astype(np.int32)), pa.array(end.astype(np.int32)),
+                     pa.ListArray.from_arrays(
                          np.arange(len(owner) + 1, dtype=np.int32) * WINDOW,
                          pa.array(slots.ravel().view(np.int64)))],
-                    names=["id", "hash", "place", "slots"])
+                    names=["id", "hash", "place", "end", "slots"])
 
     return rows.select("id", "text").mapInArrow(find, f"id long, {_ROW}")
 
 
+def _replaced(window: dict) -> list[tuple[int, int]]:
+    """What the item and the document hold in each slot of a window."""
+    return [(old, new) for old, new in zip(window["item_slots"], window["slots"]) if old]
+
+
+def _consistent(met: list[dict]) -> list[dict]:
+    """The windows of those alignments that replace each value by one value."""
+    pairs = defaultdict(set)
+    for window in met:
+        pairs[window["shift"]].update(_replaced(window))
+    return [w for w in met if len({old for old, _ in pairs[w["shift"]]}) == len(pairs[w["shift"]])]
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The share of the item's words that each row's windows cover, and
+    whether a placeholder was changed."""
+    for batch in batches:
+        shares, changed = [], []
+        for words, met in zip(batch["words"].to_pylist(), batch["met"].to_pylist()):
+            kept = _consistent(met)
+            covered = {i for w in kept for i in range(w["item_place"], w["item_end"])}
+            shares.append(len(covered) / words)
+            changed.append(any(old != new for w in kept for old, new in _replaced(w)))
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], batch["item_id"], pa.array(shares, pa.float64()), pa.array(changed, pa.bool_())],
+            names=["id", "item_id", "share", "changed"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (id, text) that hold a benchmark item (item_id, text).
 
-    Returns id, item_id, share (of the item's windows, at least `SHARE`) and
+    Returns id, item_id, share (of the item's words, at least `SHARE`) and
     changed: whether some placeholder holds another value than the item's.
     Rows with equal ids count as one document. Null and empty texts match
     nothing, and so do items without a window, which are too short or too
@@ -117,22 +169,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         wanted = np.sort(np.array([r["hash"] for r in items.select("hash").distinct().collect()],
                                   np.int64).view(np.uint64))
     items = items.select(F.col("id").alias("item_id"), "hash", F.col("place").alias("item_place"),
-                         F.col("slots").alias("item_slots"))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("_windows"))
+                         F.col("end").alias("item_end"), F.col("slots").alias("item_slots"))
+    items = items.join(items.groupBy("item_id").agg(F.max("item_end").alias("words")), "item_id")
     text = docs.select("id", whole_text().alias("text"))
     if wanted is not None and not len(wanted):
         text = text.limit(0)
-    met = _windows(text, wanted).join(items, "hash")
-    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
-    aligned = met.groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("_shift")).agg(
-        F.countDistinct("item_place").alias("_met"),
-        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("_pairs"))
-    consistent = F.size(F.array_distinct(F.transform("_pairs", lambda p: p["item_slots"]))) == F.size("_pairs")
-    changed = F.exists("_pairs", lambda p: p["item_slots"] != p["slots"])
-    return (aligned.where(consistent).join(sizes, "item_id")
-            .withColumn("share", F.col("_met") / F.col("_windows")).where(F.col("share") >= SHARE)
-            .groupBy("id", "item_id").agg(F.max("share").alias("share"),
-                                          F.min(changed).alias("changed")))
+    # each region spans an item's length of shifts and overlaps the next by
+    # half, so that two copies in a row are judged apart
+    shift = F.col("place") - F.col("item_place")
+    region = F.floor(shift / F.greatest(F.floor(F.col("words") / 2), F.lit(1)))
+    met = _windows(text, wanted).join(items, "hash").select(
+        "id", "item_id", "words", F.explode(F.array(region, region - 1)).alias("_region"),
+        F.struct(shift.alias("shift"), "item_place", "item_end", "item_slots", "slots").alias("_met"))
+    judged = met.groupBy("id", "item_id", "words", "_region").agg(F.collect_set("_met").alias("met")).select(
+        "id", "item_id", "words", "met").mapInArrow(_judge, "id long, item_id long, share double, changed boolean")
+    best = F.max(F.struct("share", (~F.col("changed")).alias("same")))
+    return judged.where(F.col("share") >= SHARE).groupBy("id", "item_id").agg(best.alias("_best")).select(
+        "id", "item_id", F.col("_best.share").alias("share"), (~F.col("_best.same")).alias("changed"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
