@@ -110,6 +110,13 @@ def test_items_with_added_words_or_longer_values_are_found(spark, docs_of):
     assert leaks(spark, docs_of, item, texts) == [0, 1, 2]
 
 
+def test_items_in_another_case_are_found(spark, docs_of):
+    item = f"{ITEM} Élodie's straße"
+    assert leaks(spark, docs_of, item, [item.upper(), item.lower(), "THE TRIP WAS LONG"]) == [0, 1]
+    accented = "été où élève à Orléans près forêt déjà"
+    assert leaks(spark, docs_of, accented, [accented.upper()]) == [0]
+
+
 def test_decontamination_without_items_or_documents(spark, docs_of):
     none = spark.createDataFrame([], "item_id int, text string")
     assert templates.drop_leaks(docs_of([ITEM]), none).count() == 1

@@ -7,7 +7,8 @@ by hash, so a question is found even when its numbers or names were changed.
 What stood in the placeholders decides the rest: along one alignment every
 value of the item must always have been replaced by the same value. Alignments
 that lie near each other count together, as words may have been added or left
-out between them.
+out between them. Windows of plain words, in any case, are joined as well: they
+find copies in capitals or in lower case, whose names cannot be told apart.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +46,33 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ROW = "hash long, place int, end int, slots array<long>"
 
 
-def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Words (runs of letters and digits) and their template symbols."""
+def _fold(texts: pa.Array) -> pa.Array:
+    """The texts without differences of case; no word is split or joined."""
+    texts = pc.utf8_lower(texts)
+    for letter, folded in (("ß", "ss"), ("ς", "σ")):
+        texts = pc.replace_substring(texts, letter, folded)
+    return texts
+
+
+def _initials(texts: pa.Array) -> np.ndarray:
+    """The first byte of every word."""
     data, offsets = text_bytes(texts)
+    head = ~_GAP[data]
+    after = np.zeros(len(data) + 1, bool)
+    after[1:] = head
+    after[offsets] = False
+    return data[head & ~after[:-1]]
+
+
+def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """Words (runs of letters and digits, in any case) and their template
+    symbols."""
+    data, offsets = text_bytes(_fold(texts))
     words = word_hashes(data, offsets, _GAP)
     symbols = words.hashes.copy()
     if len(symbols):
         digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
-        first = data[words.start]
+        first = _initials(texts)
         symbols[np.isin(symbols, _unit_hashes())] = _UNIT
         symbols[(first >= 65) & (first <= 90)] = _NAME
         symbols[digits[words.end] - digits[words.start] == words.end - words.start] = _NUMBER
@@ -79,12 +100,21 @@ def _template(words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _windows_of(texts: pa.Array, wanted: np.ndarray | None = None):
-    """All windows of a batch with enough literal words: the text's position,
-    the window's first word and the word after it, its hash, and the hashes of
-    what fills its slots (0 at literal words). `wanted`, sorted, keeps only
-    those hashes."""
+    """All windows of a batch, of plain words and of templates: the text's
+    position, the window's first word and the word after it, its hash, and the
+    hashes of what fills its slots (0 at literal words). `wanted`, sorted,
+    keeps only those hashes."""
     words, symbols = _words(texts)
-    symbols, first, held = _template(words, symbols)
+    plain = words.hashes, np.arange(len(symbols) + 1), np.zeros(len(symbols), np.uint64)
+    found = [_cut_windows(words, *plain, False, wanted),
+             _cut_windows(words, *_template(words, symbols), True, wanted)]
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def _cut_windows(words: Words, symbols: np.ndarray, first: np.ndarray, held: np.ndarray,
+                 template: bool, wanted: np.ndarray | None):
+    """The windows of one sequence of symbols. Those of a template need enough
+    literal words and a placeholder, as without one they are plain windows."""
     n = max(0, len(symbols) - WINDOW + 1)
     total, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
     for j in range(WINDOW):
@@ -92,7 +122,9 @@ def _windows_of(texts: pa.Array, wanted: np.ndarray | None = None):
         literal += symbols[j:j + n] > _UNIT
     place, end = first[:n], first[WINDOW:WINDOW + n]
     owner = np.searchsorted(words.first, place, "right") - 1
-    keep = (end <= words.first[owner + 1]) & (literal >= LITERAL)
+    keep = end <= words.first[owner + 1]
+    if template:
+        keep &= (literal >= LITERAL) & (literal < WINDOW)
     if wanted is not None:
         at = np.searchsorted(wanted, total)
         keep &= (at < len(wanted)) & (wanted[np.minimum(at, len(wanted) - 1)] == total)
@@ -158,8 +190,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns id, item_id, share (of the item's words, at least `SHARE`) and
     changed: whether some placeholder holds another value than the item's.
     Rows with equal ids count as one document. Null and empty texts match
-    nothing, and so do items without a window, which are too short or too
-    generic to be recognised.
+    nothing, and so do items of fewer than `WINDOW` words.
     """
     items = _windows(benchmark.select(F.col("item_id").cast("long").alias("id"),
                                       whole_text().alias("text"))).distinct()
