@@ -117,6 +117,12 @@ def test_items_in_another_case_are_found(spark, docs_of):
     assert leaks(spark, docs_of, accented, [accented.upper()]) == [0]
 
 
+def test_one_value_replaced_otherwise_does_not_hide_an_item(spark, docs_of):
+    item = f"{ITEM} The old man saw 12 more trains and then the long day was over for all of them."
+    texts = [item.replace("Alice", "Maria", 1), item.replace("12", "13", 1), item.replace("The", "This")]
+    assert leaks(spark, docs_of, item, texts) == [0, 1, 2]
+
+
 def test_decontamination_without_items_or_documents(spark, docs_of):
     none = spark.createDataFrame([], "item_id int, text string")
     assert templates.drop_leaks(docs_of([ITEM]), none).count() == 1

@@ -4,16 +4,16 @@ Numbers, capitalised names and units become typed placeholders, in benchmark
 items and documents alike; neighbours of one type share a placeholder, so a
 value may change its word count. Windows of the remaining templates are joined
 by hash, so a question is found even when its numbers or names were changed.
-What stood in the placeholders decides the rest: along one alignment every
-value of the item must always have been replaced by the same value. Alignments
-that lie near each other count together, as words may have been added or left
-out between them. Windows of plain words, in any case, are joined as well: they
+What stood in the placeholders decides the rest: only windows that replace each
+value of the item by its most frequent replacement count. Alignments that lie
+near each other count together, as words may have been added or left out
+between them. Windows of plain words, in any case, are joined as well: they
 find copies in capitals or in lower case, whose names cannot be told apart.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -162,11 +162,12 @@ def _replaced(window: dict) -> list[tuple[int, int]]:
 
 
 def _consistent(met: list[dict]) -> list[dict]:
-    """The windows of those alignments that replace each value by one value."""
-    pairs = defaultdict(set)
-    for window in met:
-        pairs[window["shift"]].update(_replaced(window))
-    return [w for w in met if len({old for old, _ in pairs[w["shift"]]}) == len(pairs[w["shift"]])]
+    """The windows that replace each value by its most frequent replacement;
+    of equally frequent ones, the value itself comes first."""
+    votes = Counter(pair for window in met for pair in set(_replaced(window)))
+    chosen = {old: new for (old, new), _ in sorted(
+        votes.items(), key=lambda v: (v[1], v[0][0] == v[0][1], v[0][1]))}
+    return [w for w in met if all(chosen[old] == new for old, new in _replaced(w))]
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +212,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     region = F.floor(shift / F.greatest(F.floor(F.col("words") / 2), F.lit(1)))
     met = _windows(text, wanted).join(items, "hash").select(
         "id", "item_id", "words", F.explode(F.array(region, region - 1)).alias("_region"),
-        F.struct(shift.alias("shift"), "item_place", "item_end", "item_slots", "slots").alias("_met"))
+        F.struct("item_place", "item_end", "item_slots", "slots").alias("_met"))
     judged = met.groupBy("id", "item_id", "words", "_region").agg(F.collect_set("_met").alias("met")).select(
         "id", "item_id", "words", "met").mapInArrow(_judge, "id long, item_id long, share double, changed boolean")
     best = F.max(F.struct("share", (~F.col("changed")).alias("same")))
