@@ -82,3 +82,10 @@ def test_histogram_packing_fills_sequences_and_uses_each_rank_once():
     assert dict(used) == counts and max(fill.values()) <= 2048
     assert sum(fill.values()) / (2048 * len(fill)) > 0.95
     assert packing.pack_histogram({}) == []
+
+
+def test_many_pieces_of_one_length_share_sequences():
+    used = lambda counts: max(first + high - low for _, low, high, first, _ in packing.pack_histogram(counts))
+    assert used({500: 1000}) == 250
+    counts = {500: 1000} | dict.fromkeys(range(1, 2048), 1)
+    assert sum(length * n for length, n in counts.items()) / 2048 / used(counts) > 0.95

@@ -4,6 +4,8 @@ Documents are cut into full sequences and one shorter rest. Only the rests'
 length histogram, at most one count for each length, decides how they share
 sequences: lengths are placed longest first, each into the shortest pack that
 exists, and packs with equal contents are kept as one pattern with a count.
+Pieces that fit no pack open new ones, only as many as all shorter pieces can
+fill, so several pieces of one length may share a pack.
 The patterns are then joined back to the pieces by length and rank.
 """
 
@@ -64,9 +66,11 @@ def pack_histogram(counts: dict[int, int], sequence: int = SEQUENCE) -> list[tup
     """
     packs: list[tuple[int, int, int, tuple[int, ...]]] = []
     made = 0
+    shorter = sum(length * n for length, n in counts.items())
+    free = 0
     for length in sorted(counts, reverse=True):
         left = counts[length]
-        grown = []
+        shorter -= length * left
         while left and packs and packs[0][0] + length <= sequence:
             filled, _, times, lengths = heapq.heappop(packs)
             used = min(left, times)
@@ -76,11 +80,16 @@ def pack_histogram(counts: dict[int, int], sequence: int = SEQUENCE) -> list[tup
             heapq.heappush(packs, (filled + length, made, used, (*lengths, length)))
             made += 1
             left -= used
+            free -= used * length
         if left:
-            grown.append((length, made, left, (length,)))
-            made += 1
-        for pack in grown:
-            heapq.heappush(packs, pack)
+            tokens = length * left + max(0, shorter - free)
+            new = min(left, max(-(-left // (sequence // length)), -(-tokens // sequence)))
+            each, more = divmod(left, new)
+            for times, n in ((new - more, each), (more, each + 1)):
+                if times:
+                    heapq.heappush(packs, (n * length, made, times, (length,) * n))
+                    made += 1
+            free += new * sequence - left * length
     slots, ranks, first = [], dict.fromkeys(counts, 0), 0
     for _, _, times, lengths in sorted(packs):
         offset = 0
