@@ -23,7 +23,10 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+#: The last line of a key block, which may be shorter than a candidate.
+LAST_LINE = re.compile(rf"\s+([A-Za-z0-9+/=]{{1,{SHORTEST - 1}}})\s+-----END")
 NAMED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 SENSITIVE = re.compile(r"(?ia)password|passwd|pwd|secret|token|api[_ -]?key|credential|"
                        r"authori[sz]ation|bearer|private[_ -]key|access[_ -]key|signature")
@@ -59,6 +62,37 @@ class Novelty:
         return (size - len(self.compressor.compress(around))) / (end - start)
 
 
+def _novel(text: str, taken: list[tuple[int, int]], novelty: Novelty) -> list[tuple[str, int, int]]:
+    """Random strings near a sensitive word, on either side, or near a string
+    found before them, as the lines of a long key are. `taken`, sorted, has the
+    spans that formats have found."""
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    found, reach, word, at = [], -1, 0, 0
+    for m in CANDIDATE.finditer(text) if words else ():
+        start, end = m.span()
+        while word < len(words) and words[word][1] <= start:
+            reach = max(reach, words[word][1] + CONTEXT)
+            word += 1
+        first, last = words[word] if word < len(words) else (len(text) + CONTEXT, 0)
+        if start > reach and first < end:  # the word is a part of the string
+            parts = [(start, first), (last, end)]
+        else:
+            parts = [(start, end)] if start <= reach or first <= end + CONTEXT else []
+        for low, high in parts:
+            if high - low < SHORTEST:
+                continue
+            while at < len(taken) and taken[at][1] <= low:
+                at += 1
+            if at == len(taken) or taken[at][0] >= high:
+                if novelty.of(text, low, high) < NOVELTY:
+                    continue
+                found.append(("novel", low, high))
+                if rest := LAST_LINE.match(text, high):
+                    found.append(("novel", *rest.span(1)))
+            reach = max(reach, high + CONTEXT)
+    return found
+
+
 def find_secrets(text: str, novelty: Novelty) -> list[dict]:
     """All spans of one text, by start and kind."""
     lower = text.lower()
@@ -67,19 +101,7 @@ def find_secrets(text: str, novelty: Novelty) -> list[dict]:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     if any(name in lower for name in NAMED):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-    taken = sorted((start, end) for _, start, end in spans)
-    done = at = 0
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(done, word.end()), min(len(text), word.end() + 4 * CONTEXT)):
-            if m.start() > word.end() + CONTEXT:
-                break
-            done = m.end()
-            while at < len(taken) and taken[at][1] <= m.start():
-                at += 1
-            if at < len(taken) and taken[at][0] < m.end():
-                continue
-            if novelty.of(text, *m.span()) >= NOVELTY:
-                spans.append(("novel", *m.span()))
+    spans += _novel(text, sorted((start, end) for _, start, end in spans), novelty)
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [{"kind": k, "start": s, "end": e} for k, s, e in spans]
 
