@@ -123,6 +123,13 @@ def test_one_value_replaced_otherwise_does_not_hide_an_item(spark, docs_of):
     assert leaks(spark, docs_of, item, texts) == [0, 1, 2]
 
 
+def test_short_items_are_found_by_all_their_words(spark, docs_of):
+    texts = ["Quiz: what is the capital of France? Paris.", "Paris is the capital of France", "What is the capital?"]
+    assert leaks(spark, docs_of, "What is the capital of France?", texts) == [0]
+    item = "New York City has 1,200 parks and 35 old stations"
+    assert leaks(spark, docs_of, item, ["Rome has 950 parks and 7 old stations", "Rome has 7 old stations"]) == [0]
+
+
 def test_decontamination_without_items_or_documents(spark, docs_of):
     none = spark.createDataFrame([], "item_id int, text string")
     assert templates.drop_leaks(docs_of([ITEM]), none).count() == 1

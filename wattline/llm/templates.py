@@ -43,7 +43,7 @@ _GAP = np.ones(256, bool)
 _GAP[[b for b in range(256) if b >= 128 or chr(b).isalnum()]] = False
 _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_ROW = "hash long, place int, end int, slots array<long>"
+_ROW = "kind int, hash long, place int, end int, slots array<long>"
 
 
 def _fold(texts: pa.Array) -> pa.Array:
@@ -99,42 +99,55 @@ def _template(words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return symbols[start], first, np.add.reduceat(held, start) if n else held
 
 
-def _windows_of(texts: pa.Array, wanted: np.ndarray | None = None):
-    """All windows of a batch, of plain words and of templates: the text's
-    position, the window's first word and the word after it, its hash, and the
-    hashes of what fills its slots (0 at literal words). `wanted`, sorted,
-    keeps only those hashes."""
+def _windows_of(texts: pa.Array, kinds: list[int] | None = None, wanted: np.ndarray | None = None):
+    """The windows of a batch, of plain words and of templates: the text's
+    position, the window's kind, its first word and the word after it, its
+    hash, and the hashes of what fills its slots (0 at literal words).
+
+    A kind is twice the window's length, and one more for templates. Without
+    `kinds`, texts too short for a window of `WINDOW` have one of their own
+    length. `wanted`, sorted, keeps only those hashes."""
     words, symbols = _words(texts)
     plain = words.hashes, np.arange(len(symbols) + 1), np.zeros(len(symbols), np.uint64)
-    found = [_cut_windows(words, *plain, False, wanted),
-             _cut_windows(words, *_template(words, symbols), True, wanted)]
+    sequences = plain, _template(words, symbols)
+    found = [_cut_windows(words, *sequences[kind % 2], kind, kinds is None, wanted)
+             for kind in kinds or range(2, 2 * WINDOW + 2)]
     return [np.concatenate(column) for column in zip(*found)]
 
 
 def _cut_windows(words: Words, symbols: np.ndarray, first: np.ndarray, held: np.ndarray,
-                 template: bool, wanted: np.ndarray | None):
-    """The windows of one sequence of symbols. Those of a template need enough
-    literal words and a placeholder, as without one they are plain windows."""
-    n = max(0, len(symbols) - WINDOW + 1)
+                 kind: int, whole: bool, wanted: np.ndarray | None):
+    """The windows of one kind. Those of a template need enough literal words
+    and a placeholder, as without one they are plain windows. `whole` keeps
+    those shorter than `WINDOW` only where they are the whole text."""
+    size, template = divmod(kind, 2)
+    n = max(0, len(symbols) - size + 1)
     total, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for j in range(WINDOW):
+    for j in range(size):
         total = mix(total + symbols[j:j + n] + _ODD)
         literal += symbols[j:j + n] > _UNIT
-    place, end = first[:n], first[WINDOW:WINDOW + n]
+    place, end = first[:n], first[size:size + n]
     owner = np.searchsorted(words.first, place, "right") - 1
     keep = end <= words.first[owner + 1]
     if template:
-        keep &= (literal >= LITERAL) & (literal < WINDOW)
+        keep &= (literal >= LITERAL) & (literal < size)
+    if whole and size < WINDOW:
+        keep &= (place == words.first[owner]) & (end == words.first[owner + 1])
+        if template:  # a short question's template would fit too many texts
+            keep &= end - place >= WINDOW
     if wanted is not None:
         at = np.searchsorted(wanted, total)
         keep &= (at < len(wanted)) & (wanted[np.minimum(at, len(wanted) - 1)] == total)
     at = np.flatnonzero(keep)
-    slots = held[at[:, None] + np.arange(WINDOW)] if len(at) else np.zeros((0, WINDOW), np.uint64)
+    slots = np.zeros((len(at), WINDOW), np.uint64)
+    if len(at):
+        slots[:, :size] = held[at[:, None] + np.arange(size)]
     owner = owner[at]
-    return owner, place[at] - words.first[owner], end[at] - words.first[owner], total[at], slots
+    return (owner, np.full(len(at), kind, np.int32), place[at] - words.first[owner],
+            end[at] - words.first[owner], total[at], slots)
 
 
-def _windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+def _windows(rows: DataFrame, kinds: list[int] | None = None, wanted: np.ndarray | None = None) -> DataFrame:
     """The windows of rows with columns id and text."""
     spark = rows.sparkSession
     sent = None if wanted is None else spark.sparkContext.broadcast(wanted)
@@ -143,15 +156,15 @@ def _windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 part = batch.slice(low, 1000)
-                owner, place, end, hashes, slots = _windows_of(
-                    part["text"], None if sent is None else sent.value)
+                owner, kind, place, end, hashes, slots = _windows_of(
+                    part["text"], kinds, None if sent is None else sent.value)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(pa.array(owner)), pa.array(hashes.view(np.int64)),
+                    [part["id"].take(pa.array(owner)), pa.array(kind), pa.array(hashes.view(np.int64)),
                      pa.array(place.astype(np.int32)), pa.array(end.astype(np.int32)),
                      pa.ListArray.from_arrays(
                          np.arange(len(owner) + 1, dtype=np.int32) * WINDOW,
                          pa.array(slots.ravel().view(np.int64)))],
-                    names=["id", "hash", "place", "end", "slots"])
+                    names=["id", "kind", "hash", "place", "end", "slots"])
 
     return rows.select("id", "text").mapInArrow(find, f"id long, {_ROW}")
 
@@ -191,12 +204,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns id, item_id, share (of the item's words, at least `SHARE`) and
     changed: whether some placeholder holds another value than the item's.
     Rows with equal ids count as one document. Null and empty texts match
-    nothing, and so do items of fewer than `WINDOW` words.
+    nothing. An item of fewer than `WINDOW` words is found where all its words
+    stand in a row.
     """
     items = _windows(benchmark.select(F.col("item_id").cast("long").alias("id"),
                                       whole_text().alias("text"))).distinct()
-    n = items.count()
-    wanted = None
+    sizes = {r["kind"]: r["count"] for r in items.groupBy("kind").count().collect()}
+    n, kinds, wanted = sum(sizes.values()), sorted(sizes), None
     if n <= FILTER_WINDOWS:
         wanted = np.sort(np.array([r["hash"] for r in items.select("hash").distinct().collect()],
                                   np.int64).view(np.uint64))
@@ -204,13 +218,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                          F.col("end").alias("item_end"), F.col("slots").alias("item_slots"))
     items = items.join(items.groupBy("item_id").agg(F.max("item_end").alias("words")), "item_id")
     text = docs.select("id", whole_text().alias("text"))
-    if wanted is not None and not len(wanted):
+    if not kinds:
         text = text.limit(0)
     # each region spans an item's length of shifts and overlaps the next by
     # half, so that two copies in a row are judged apart
     shift = F.col("place") - F.col("item_place")
     region = F.floor(shift / F.greatest(F.floor(F.col("words") / 2), F.lit(1)))
-    met = _windows(text, wanted).join(items, "hash").select(
+    met = _windows(text, kinds, wanted).join(items, "hash").select(
         "id", "item_id", "words", F.explode(F.array(region, region - 1)).alias("_region"),
         F.struct("item_place", "item_end", "item_slots", "slots").alias("_met"))
     judged = met.groupBy("id", "item_id", "words", "_region").agg(F.collect_set("_met").alias("met")).select(
