@@ -18,43 +18,67 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from wattline.llm.tables import freeze, whole_text
-from wattline.llm.words import text_bytes, word_hashes
+from wattline.llm.tables import freeze, spare_names, whole_text
+from wattline.llm.words import SLICE_BYTES, text_bytes, text_slices, word_hashes
 from wattline.sources.tables import read_table
 
 STATISTICS = ("words", "word_bytes", "capitals", "symbols", "digits", "repeats", "variety")
 KEEP_FROM = 0.7
 SHRINK, FLOOR = 0.2, 0.05
-_CAPITAL = np.zeros(256, np.int64)
+#: Different words of a text that are counted one by one.
+KINDS_KEPT = 1 << 20
+_CAPITAL = np.zeros(256, np.uint8)
 _CAPITAL[65:91] = 1
-_DIGIT = np.zeros(256, np.int64)
+_DIGIT = np.zeros(256, np.uint8)
 _DIGIT[48:58] = 1
-_SYMBOL = np.zeros(256, np.int64)
+_SYMBOL = np.zeros(256, np.uint8)
 _SYMBOL[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in ".,;'\"()-?"]] = 1
 
 
-def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of `STATISTICS` for each text; defined for empty texts too."""
+def _kinds(hashes: np.ndarray) -> float:
+    """The number of different words, from their sorted hashes. Beyond
+    `KINDS_KEPT` it is estimated from how close together those kept lie."""
+    return len(hashes) if len(hashes) < KINDS_KEPT else (KINDS_KEPT - 1) / (float(hashes[-1]) / 2.0 ** 64)
+
+
+def text_statistics(texts: pa.Array, size: int = SLICE_BYTES) -> np.ndarray:
+    """One row of `STATISTICS` for each text; defined for empty texts too.
+
+    The texts are read in slices of `size` bytes, also inside a long text, so
+    the memory needed beside them doesn't grow with their length.
+    """
     data, offsets = text_bytes(texts)
-    words = word_hashes(data, offsets)
-    n_words, n_bytes = np.diff(words.first), np.diff(offsets)
+    n_words, letters, capitals, symbols, digits, repeats = np.zeros((6, len(offsets) - 1), np.int64)
+    kinds = np.zeros(len(offsets) - 1)
+    seen = np.zeros(0, np.uint64)  # the words so far of a text that goes on in the next slice
+    last = None
+    for at, to in text_slices(data, offsets, size):
+        low, high = int(np.searchsorted(offsets, at, "right")) - 1, int(np.searchsorted(offsets, to))
+        ends, part = np.clip(offsets[low:high + 1], at, to) - at, data[at:to]
+        words = word_hashes(part, ends)
+        repeat = np.zeros(len(words.hashes), np.int64)
+        repeat[1:] = words.hashes[1:] == words.hashes[:-1]
+        repeat[words.first[:-1][np.diff(words.first) > 0]] = 0
+        if offsets[low] < at and words.first[1] > 0:
+            repeat[0] = words.hashes[0] == last
+        for total, values, bounds in (
+                (letters, words.end - words.start, words.first), (repeats, repeat, words.first),
+                (capitals, _CAPITAL[part], ends), (symbols, _SYMBOL[part], ends), (digits, _DIGIT[part], ends)):
+            total[low:high] += np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])
+        n_words[low:high] += np.diff(words.first)
+        for i in range(low, high):
+            own = np.unique(words.of(i - low))
+            if offsets[i] < at:
+                own = np.union1d(seen, own)[:KINDS_KEPT]
+            seen, kinds[i] = own, _kinds(own)
+        last = words.hashes[-1] if len(words.hashes) else last
     # a few imagined ordinary words keep the shares of short texts moderate
     share = lambda count, of, usual, weight: (count + usual * weight) / (of + weight)
-
-    def total(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate([[0], np.cumsum(values)])[ends])
-
-    repeat = np.zeros(len(words.hashes), np.int64)
-    repeat[1:] = words.hashes[1:] == words.hashes[:-1]
-    repeat[words.first[:-1][n_words > 0]] = 0
-    kinds = np.array([len(np.unique(words.of(i))) for i in range(len(n_words))], np.int64)
-    letters = total(words.end - words.start, words.first)
+    n_bytes = np.diff(offsets)
     return np.column_stack([
         np.log1p(n_words), np.log(share(letters, n_words, 5.0, 10.0)),
-        np.sqrt(share(total(_CAPITAL[data], offsets), n_bytes, 0.02, 60.0)),
-        np.sqrt(share(total(_SYMBOL[data], offsets), n_bytes, 0.001, 60.0)),
-        np.sqrt(share(total(_DIGIT[data], offsets), n_bytes, 0.001, 60.0)),
-        np.sqrt(share(total(repeat, words.first), n_words, 0.005, 10.0)),
+        np.sqrt(share(capitals, n_bytes, 0.02, 60.0)), np.sqrt(share(symbols, n_bytes, 0.001, 60.0)),
+        np.sqrt(share(digits, n_bytes, 0.001, 60.0)), np.sqrt(share(repeats, n_words, 0.005, 10.0)),
         np.log(share(kinds, n_words, 1.0, 10.0))])
 
 
@@ -155,6 +179,7 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score at least `KEEP_FROM`, with all their columns."""
-    described = docs.withColumn("_stats", statistics(whole_text()))
-    model = fit_on(described.select("doc_id", F.col("_stats").alias("stats")), labels)
-    return described.where(score_of(model, F.col("_stats")) >= KEEP_FROM).drop("_stats")
+    stats, = spare_names(docs, "_stats")
+    described = docs.withColumn(stats, statistics(whole_text()))
+    model = fit_on(described.select("doc_id", F.col(stats).alias("stats")), labels)
+    return described.where(score_of(model, F.col(stats)) >= KEEP_FROM).drop(stats)

@@ -49,3 +49,15 @@ def number_within(rows: DataFrame, groups: list[str], name: str) -> DataFrame:
 def whole_text(col: str = "text") -> Column:
     """The text, or the empty text for null."""
     return F.coalesce(F.col(col), F.lit(""))
+
+
+def spare_names(df: DataFrame, *names: str) -> list[str]:
+    """Names for an operator's own columns that `df` has no column of yet, so
+    that the caller's columns stay as they are."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out

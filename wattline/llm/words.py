@@ -9,6 +9,7 @@ word longer than a slice is the only thing that enlarges it).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +50,25 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def text_slices(data: np.ndarray, offsets: np.ndarray, size: int = SLICE_BYTES,
+                space: np.ndarray = _SPACE) -> Iterator[tuple[int, int]]:
+    """The bounds of slices of a batch, of at most `size` bytes unless a single
+    word is longer. No word lies across two slices."""
+    at = 0
+    while at < len(data):
+        low, to = at, min(at + size, len(data))
+        while to < len(data):
+            free = np.flatnonzero(space[data[low:to]])
+            last = int(offsets[np.searchsorted(offsets, to, "right") - 1])
+            cut = max(last, low + int(free[-1]) + 1 if len(free) else 0)
+            if cut > at:
+                to = cut
+                break
+            low, to = to, min(to + size, len(data))
+        yield at, to
+        at = to
+
+
 @dataclass
 class Words:
     """Word hashes of a batch; text i has words `first[i]` to `first[i + 1]`.
