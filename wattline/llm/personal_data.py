@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.tables import whole_text
+from wattline.llm.tables import spare_names, whole_text
 from wattline.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -197,14 +197,15 @@ def redact(text: Column, spans: Column) -> Column:
 def redact_documents(docs: DataFrame) -> DataFrame:
     """Documents with the personal data in their texts replaced, and n_chars,
     where present, counted anew. Null texts stay null; no row goes."""
-    spans = personal_spans(whole_text(), train(docs.sparkSession))
-    clean = docs.withColumn("_spans", spans).withColumn("text", F.when(
-        F.size("_spans") > 0, redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text")))
+    spans, = spare_names(docs, "_spans")
+    found = F.size(spans) > 0
+    clean = docs.withColumn(spans, personal_spans(whole_text(), train(docs.sparkSession))).withColumn(
+        "text", F.when(found, redact(F.col("text"), F.col(spans))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.when(F.size("_spans") > 0, F.char_length("text").cast(kind))
+        clean = clean.withColumn("n_chars", F.when(found, F.char_length("text").cast(kind))
                                  .otherwise(F.col("n_chars")))
-    return clean.select(docs.columns)
+    return clean.drop(spans)
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.tables import whole_text
+from wattline.llm.tables import spare_names, whole_text
 from wattline.llm.words import Words, mix, text_bytes, word_hashes
 from wattline.sources.tables import read_table
 
@@ -243,6 +243,6 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns.
     Texts, not ids, decide, so null and repeated ids do no harm."""
-    key = F.xxhash64(whole_text())
-    found = find_leaks(docs.select(key.alias("id"), "text"), benchmark).select(F.col("id").alias("_key"))
-    return docs.withColumn("_key", key).join(found.distinct(), "_key", "left_anti").select(docs.columns)
+    key, (name,) = F.xxhash64(whole_text()), spare_names(docs, "_key")
+    found = find_leaks(docs.select(key.alias("id"), "text"), benchmark).select(F.col("id").alias(name))
+    return docs.withColumn(name, key).join(found.distinct(), name, "left_anti").drop(name)
