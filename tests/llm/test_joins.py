@@ -42,6 +42,9 @@ def made_up_texts():
             for _ in range(rng.randint(0, 4)):
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             texts.append(" ".join(copy))
+    shared = rng.choices(words, k=60)  # one passage in otherwise different texts
+    for _ in range(15):
+        texts.append(" ".join(rng.choices(words, k=90) + shared + rng.choices(words, k=rng.randint(0, 9))))
     return texts + ["same text again and again " * 40] * 5
 
 

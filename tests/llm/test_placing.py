@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.llm import fingerprints, quality, sharding
+from wattline.llm import fingerprints, ngram_join, personal_data, quality, sharding, templates
 
 TEXTS = ["The first text of all.", None, "", "same words", "same words", "ünïcode " * 30, "x", "long " * 9000]
 
@@ -81,3 +83,34 @@ def test_pipeline_on_the_odd_tables(spark, odd_dir):
     pipeline = pytest.importorskip("corpus_pipeline")
     packed = pipeline.run(spark, odd_dir)
     assert packed.count() > 500 and "sequence_id" in packed.columns
+
+
+def test_statistics_are_the_same_in_slices_of_any_size():
+    texts = pa.array(["A b b c, 12", None, "", "one two two two " * 40 + "end", "x" * 90, " y Y\n"])
+    whole = quality.text_statistics(texts)
+    for size in (1, 7, 64):
+        assert np.allclose(quality.text_statistics(texts, size), whole)
+
+
+def test_long_texts_need_no_more_memory():
+    def peak(size):
+        text = pa.array([" ".join(map(str, range(5000))) * (size // 23889)])
+        tracemalloc.start()
+        quality.text_statistics(text)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(50_000_000) < 1.2 * peak(5_000_000) < 80_000_000
+
+
+@pytest.mark.parametrize("stage", [
+    lambda docs, none: quality.keep_good(docs, none), lambda docs, none: ngram_join.keep_one_each(docs),
+    lambda docs, none: templates.drop_leaks(docs, none), lambda docs, none: personal_data.redact_documents(docs)])
+def test_the_callers_columns_stay_as_they_are(spark, docs_of, stage):
+    own = ("_id", "_key", "_words", "_spans", "_stats", "_best_id")
+    docs = docs_of(["mail me at a@b.cd, thanks to all of you", None]).withColumns({c: F.lit(c) for c in own})
+    none = spark.createDataFrame([], "doc_id long, quality int, item_id int, text string")
+    kept = stage(docs, none)
+    assert kept.columns == docs.columns and kept.count() == 2
+    assert all([r[c] for c in own] == list(own) for r in kept.collect())

@@ -2,9 +2,10 @@
 
 Two sets that reach the threshold share a shingle among the first few of each,
 under any fixed order of all shingles. Three orders are used. The first puts
-rare shingles in front: a shingle is as rare as its rarest word, by an upper
-bound from a fixed-size table of word counts over all documents. Documents
-that meet in its prefixes are candidates; the ascending and the descending
+rare shingles in front: two tables of fixed size count the words and the
+shingles of all documents, and a shingle is as rare as the smaller of its own
+count and its rarest word's. So a passage that many documents share comes last
+in each of them. Documents that meet in the prefixes are candidates; the ascending and the descending
 hash order must agree, and the sets' parity bits must not differ too often,
 before the full sets are compared.
 
@@ -16,18 +17,18 @@ link that joins two components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.graph import components
-from wattline.llm.tables import freeze, whole_text
+from wattline.llm.tables import freeze, spare_names, whole_text
 from wattline.llm.words import Words, shingle_hashes, text_bytes, word_hashes
 from wattline.sources.tables import read_table
 
@@ -59,20 +60,26 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
             yield part, word_hashes(*text_bytes(part["text"]))
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """Count all words of all documents in `COUNTERS` shared counters. A
-    counter is at least the count of any word that falls to it."""
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def corpus_counts(docs: DataFrame, k: int) -> np.ndarray:
+    """Count all words (row 0) and all k-word shingles (row 1) of all documents
+    in `COUNTERS` shared counters each. A counter is at least the count of any
+    word or shingle that falls to it."""
+    blocks = 2 * COUNTERS // BLOCK
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros((2, COUNTERS), np.int64)
         for _, words in _batches(batches):
-            total += np.bincount((words.hashes % np.uint64(COUNTERS)).astype(np.int64),
-                                 minlength=COUNTERS)
-        n = COUNTERS // BLOCK
+            for row, hashes in zip(total, (words.hashes, shingle_hashes(words, k)[0])):
+                row += np.bincount(_counter(hashes), minlength=COUNTERS)
         yield pa.RecordBatch.from_pydict({
-            "block": pa.array(range(n), pa.int32()),
-            "team": pa.array([TaskContext.get().partitionId() // 256] * n, pa.int32()),
+            "block": pa.array(range(blocks), pa.int32()),
+            "team": pa.array([TaskContext.get().partitionId() // 256] * blocks, pa.int32()),
             "counts": [np.minimum(c, 0xFFFFFFFF).astype("<u4").tobytes()
-                       for c in total.reshape(n, BLOCK)]})
+                       for c in total.reshape(blocks, BLOCK)]})
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(c, "<u4").astype(np.int64) for c in table["counts"].to_pylist())
@@ -83,9 +90,20 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     sums = docs.select(whole_text().alias("text")).mapInArrow(count, shape)
     sums = sums.groupBy("block", "team").applyInArrow(add, shape)
     sums = sums.groupBy("block").applyInArrow(add, shape)
-    rows = {r["block"]: r["counts"] for r in sums.collect()}  # 4 MB for any input
+    rows = {r["block"]: r["counts"] for r in sums.collect()}  # 8 MB for any input
     return np.concatenate([np.frombuffer(rows[i], "<u4") if i in rows else np.zeros(BLOCK, "<u4")
-                           for i in range(COUNTERS // BLOCK)])
+                           for i in range(blocks)]).reshape(2, COUNTERS)
+
+
+def _rarity(words: Words, shingles: np.ndarray, first: np.ndarray, counts: np.ndarray, k: int) -> np.ndarray:
+    """For each shingle, the smallest count that bounds its own from above."""
+    word, least = counts[0][_counter(words.hashes)], counts[1][_counter(shingles)]
+    # shingle i of a text begins at its word i; a short text has one shingle
+    at = np.arange(len(shingles)) + np.repeat(words.first[:-1] - first[:-1], np.diff(first))
+    end = np.repeat(words.first[1:] - 1, np.diff(first))
+    for j in range(k):
+        least = np.minimum(least, word[np.minimum(at + j, end)])
+    return least
 
 
 DESCRIBED = ("doc_id long, text_key long, node long, n_shingles long, rare array<long>, "
@@ -95,24 +113,20 @@ DESCRIBED = ("doc_id long, text_key long, node long, n_shingles long, rare array
 def describe(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Each document's set size, node (a hash of the set), prefixes under the
     three orders, and parity bits. Null and empty texts have an empty set."""
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(word_counts(docs))
+    counts = docs.sparkSession.sparkContext.broadcast(corpus_counts(docs, rule.words))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = counts.value
         for part, words in _batches(batches):
             shingles, first = shingle_hashes(words, rule.words)
-            rarity = _rarity(words, table, rule.words, first, len(shingles))
-            rows = [_describe(shingles[a:b], rarity[a:b], rule)
-                    for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-            node, n, rare, low, high, parity = zip(*rows)
-            lists = lambda values, kind: pa.ListArray.from_arrays(
-                np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32),
-                pa.array(np.concatenate(values).view(kind)))
+            rarity = _rarity(words, shingles, first, table, rule.words)
+            node, n, rare, low, high, parity = zip(*[
+                _describe(shingles[a:b], rarity[a:b], rule)
+                for a, b in zip(first[:-1].tolist(), first[1:].tolist())])
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], part["text_key"], pa.array(np.array(node, np.uint64).view(np.int64)),
-                 pa.array(n, pa.int64()), lists(rare, np.int64), lists(low, np.int32),
-                 lists(high, np.int32), lists(parity, np.int64)],
+                 pa.array(n, pa.int64()), _lists(rare, np.int64), _lists(low, np.int32),
+                 _lists(high, np.int32), _lists(parity, np.int64)],
                 names=["doc_id", "text_key", "node", "n_shingles", "rare", "low", "high", "parity"])
 
     text = whole_text()
@@ -120,31 +134,27 @@ def describe(docs: DataFrame, rule: Similarity) -> DataFrame:
                               text.alias("text")).mapInArrow(sets, DESCRIBED), "ngram-sets")
 
 
-def _rarity(words: Words, table: np.ndarray, k: int, first: np.ndarray, n: int) -> np.ndarray:
-    """For each shingle, the smallest counter among its words."""
-    count = table[(words.hashes % np.uint64(len(table))).astype(np.int64)]
-    least = np.zeros(n, np.uint32)
-    for j in range(k):
-        # shingle i of a text begins at its word i; a short text has one shingle
-        at = np.arange(n) + np.repeat(words.first[:-1] - first[:-1], np.diff(first)) + j
-        at = np.minimum(at, np.repeat(words.first[1:] - 1, np.diff(first)))
-        least = count[at] if j == 0 else np.minimum(least, count[at])
-    return least
+def _lists(values: Sequence[np.ndarray], kind: type) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values).view(kind)))
+
+
+def _node(values: np.ndarray) -> int:
+    """The name of a set: a hash of its sorted shingles, 0 for none."""
+    return xxhash.xxh3_64_intdigest(values.tobytes()) if len(values) else 0
 
 
 def _describe(shingles: np.ndarray, rarity: np.ndarray, rule: Similarity) -> tuple:
     values, at = np.unique(shingles, return_index=True)
-    n = len(values)
-    if n == 0:
-        none = np.zeros(0, np.uint32)
-        return 0, 0, np.zeros(0, np.uint64), none, none, np.zeros(PARITY_BITS // 64, np.uint64)
-    p = rule.prefix(n)
-    order = (rarity[at].astype(np.uint64) << np.uint64(32)) | (values >> np.uint64(32))
-    rare = values[np.argsort(order, kind="stable")[:p]]
-    short = lambda v: (v & np.uint64(0xFFFFFFFF)).astype(np.uint32)
     parity = np.packbits(np.bincount((values % np.uint64(PARITY_BITS)).astype(np.int64),
                                      minlength=PARITY_BITS).astype(np.uint8) & 1).view(np.uint64)
-    return xxhash.xxh3_64_intdigest(values.tobytes()), n, rare, short(values[:p]), short(values[-p:]), parity
+    if len(values) == 0:
+        return 0, 0, values, np.zeros(0, np.uint32), np.zeros(0, np.uint32), parity
+    p = rule.prefix(len(values))
+    order = (rarity[at].astype(np.uint64) << np.uint64(32)) | (values >> np.uint64(32))
+    short = lambda v: (v & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+    return (_node(values), len(values), values[np.argsort(order, kind="stable")[:p]],
+            short(values[:p]), short(values[-p:]), parity)
 
 
 def _may_link(a: str, b: str, rule: Similarity) -> Column:
@@ -157,12 +167,17 @@ def _may_link(a: str, b: str, rule: Similarity) -> Column:
             & (apart * (100 + rule.percent) <= (100 - rule.percent) * (n_a + n_b)))
 
 
-def _verify(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+def _verify(pairs: DataFrame, described: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs (a, b) that pass all orders and then the exact comparison."""
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = described.select("node", "n_shingles", "low", "high", "parity").join(
+        ends(pairs), "node", "left_semi").dropDuplicates(["node"])
     x, y = nodes.alias("x"), nodes.alias("y")
-    kept = (pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
-            .where(_may_link("x", "y", rule) & F.arrays_overlap("x.low", "y.low")
-                   & F.arrays_overlap("x.high", "y.high")).select("a", "b"))
+    kept = freeze(pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+                  .where(_may_link("x", "y", rule) & F.arrays_overlap("x.low", "y.low")
+                         & F.arrays_overlap("x.high", "y.high")).select("a", "b"), "ngram-pairs")
+    sets = _full_sets(docs, described.join(ends(kept), "node", "left_semi").groupBy("node").agg(
+        F.min("text_key").alias("text_key")).select("text_key"), rule)
     full = (kept.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
 
@@ -181,12 +196,10 @@ def _full_sets(docs: DataFrame, keys: DataFrame, rule: Similarity) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _batches(batches):
             shingles, first = shingle_hashes(words, rule.words)
-            values = [np.unique(shingles[a:b]).tobytes()
-                      for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-            node = np.array([xxhash.xxh3_64_intdigest(v) for v in values], np.uint64)
+            values = [np.unique(shingles[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(node.view(np.int64)), pa.array(values, pa.binary())],
-                names=["node", "shingles"])
+                [pa.array(np.array([_node(v) for v in values], np.uint64).view(np.int64)),
+                 pa.array([v.tobytes() for v in values], pa.binary())], names=["node", "shingles"])
 
     text = whole_text()
     # copies of a text fall together in the tasks that read them
@@ -210,27 +223,27 @@ def near_duplicates(docs: DataFrame, rule: Similarity) -> DataFrame:
         F.min("node").alias("_low"), F.max("node").alias("_high"),
         F.min(F.struct("place", "node")).alias("_first"))
         .where("_low <> _high").select("token", F.col("_first.node").alias("leader")))
-    members = freeze(tokens.select("token", "node").join(met, "token").distinct(), "ngram-members")
-    wanted = members.select("node").distinct()
-    candidates = described.join(wanted, "node")
-    nodes = freeze(candidates.groupBy("node").agg(
-        *[F.first(c).alias(c) for c in ("n_shingles", "low", "high", "parity")],
-        F.min("text_key").alias("text_key")), "ngram-nodes")
-    sets = _full_sets(docs, nodes.select("text_key"), rule)
-    nodes = nodes.drop("text_key")
-
+    members = freeze(tokens.join(met, "token").distinct(), "ngram-members")
     tied = _verify(members.select(F.col("node").alias("a"), F.col("leader").alias("b"))
-                   .where("a <> b").distinct(), nodes, sets, rule)
-    group = components(tied)
-    grouped = freeze(members.select("token", "node").join(group, "node", "left").join(
-        nodes.select("node", "n_shingles", "parity"), "node").select(
-        "token", "node", "n_shingles", "parity",
-        F.coalesce("component", "node").alias("component")), "ngram-grouped")
-    x, y = grouped.alias("x"), grouped.alias("y")
+                   .where("a <> b").distinct(), described, docs, rule)
+
+    # only shingles that several components share can link them
+    grouped = members.join(components(tied), "node", "left").select(
+        "token", "node", "place", F.coalesce("component", "node").alias("component"))
+    several = grouped.groupBy("token").agg(F.min("component").alias("_low"), F.max("component").alias(
+        "_high")).where("_low <> _high").select("token")
+    before = F.lag("token").over(Window.partitionBy("node").orderBy("place"))
+    shared = grouped.join(several, "token").withColumn("before", before)
+    shared = freeze(shared.join(described.select("node", "n_shingles", "parity").dropDuplicates(["node"]),
+                                "node"), "ngram-shared")
+    # two nodes that also share the shingle before have met there already
+    x, y = shared.alias("x"), shared.alias("y")
     across = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node"))
-                    & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", rule))
+                    & (F.col("x.component") != F.col("y.component"))
+                    & ~F.coalesce(F.col("x.before") == F.col("y.before"), F.lit(False))
+                    & _may_link("x", "y", rule))
     across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = tied.unionByName(_verify(across, nodes, sets, rule))
+    links = tied.unionByName(_verify(across, described, docs, rule))
     return described.select("doc_id", "text_key", "node", "n_shingles").join(
         components(links), "node", "left").select(
         "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce(
@@ -254,11 +267,12 @@ def keep_one_each(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame
     words all stay. All columns are kept."""
     found = near_duplicates(docs, rule).where(F.col("component").isNotNull())
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    key, doc, words, best_key, best_doc = spare_names(
+        docs, "_key", "_id", "_words", "_best_key", "_best_id")
     winners = found.groupBy("component").agg(F.min(order).alias("_w")).select(
-        F.col("_w.doc_id").alias("_id"), F.col("_w.text_key").alias("_key"))
-    keyed = docs.withColumns({"_key": F.xxhash64(whole_text()), "_id": F.col("doc_id").cast("long"),
-                              "_words": whole_text().rlike("[^ \\t-\\r]")})
-    best = keyed.where("_words").join(winners, (keyed["_key"] == winners["_key"])
-                                      & keyed["_id"].eqNullSafe(winners["_id"]), "left_semi")
-    return best.dropDuplicates(["_id", "_key"]).unionByName(
-        keyed.where(~F.col("_words"))).select(docs.columns)
+        F.col("_w.doc_id").alias(best_doc), F.col("_w.text_key").alias(best_key))
+    keyed = docs.withColumns({key: F.xxhash64(whole_text()), doc: F.col("doc_id").cast("long"),
+                              words: whole_text().rlike("[^ \\t-\\r]")})
+    best = keyed.where(F.col(words)).join(winners, (F.col(key) == F.col(best_key)) & F.col(doc).eqNullSafe(
+        F.col(best_doc)), "left_semi").dropDuplicates([doc, key])
+    return best.unionByName(keyed.where(~F.col(words))).drop(key, doc, words)
