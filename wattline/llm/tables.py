@@ -61,3 +61,10 @@ def spare_names(df: DataFrame, *names: str) -> list[str]:
         taken.add(name.lower())
         out.append(name)
     return out
+
+
+def word_count(col: str = "text") -> Column:
+    """The number of words of a text, of runs without a space, tab, line feed,
+    vertical tab, form feed or carriage return. A null text has none."""
+    marks = F.regexp_replace(whole_text(col), r"[^\x20\x09-\x0D]++", "x")
+    return F.length(F.translate(marks, " \t\n\x0b\f\r", "")).cast("long")
