@@ -136,19 +136,36 @@ def test_publish_twice_and_scan(spark, small_dir):
     assert first == second
     assert first["dim_time"] == 1440 and first["dim_shift"] == 1440 and first["dim_date"] == 365
     assert first["fact_consumption"] == _raw(spark, small_dir).count()
-    assert sinks.scan_relation(spark, "dim_shift").count() == 1440
+    assert sinks.scan_relation(spark, "dim_shift", schema_jobs.STAR_DATABASE).count() == 1440
 
 
-def test_publish_to_database_persists_tables(spark, small_dir):
-    clean = cleaning.clean_readings(_raw(spark, small_dir))
-    spark.conf.set("spark.sql.legacy.allowNonEmptyLocationInCTAS", "true")
-    db = "wattline_test_star"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{_fresh()}/{db}.db'")
+def test_other_sessions_read_what_was_published(spark, small_dir):
+    clean, db = cleaning.clean_readings(_raw(spark, small_dir)), "wattline_test_star"
     for _ in range(2):
-        rel = sinks.publish_star_schema(spark, clean, database=db)
-    assert rel["dim_date"].count() == 365
-    spark.sql(f"CREATE OR REPLACE VIEW {db}.shift_minutes AS SELECT * FROM {db}.dim_shift")
-    assert spark.table(f"{db}.shift_minutes").count() == 1440
+        sinks.publish_star_schema(spark, clean, db, _fresh())
+    other = spark.newSession()
+    sizes = {name: other.table(f"{db}.{name}").count() for name in sinks.STAR_RELATIONS}
+    assert sizes["fact_consumption"] == clean.count() and sizes["dim_date"] == 365
+    assert (sizes["dim_time"], sizes["dim_shift"]) == (1440, 1440)
+    assert not any(t.isTemporary for t in other.catalog.listTables(db))
+
+
+def test_a_failed_publication_changes_nothing(spark):
+    db, folder, names = "wattline_test_versions", _fresh(), ["a", "b"]
+    rows = lambda n: {name: spark.range(n) for name in names}
+    shown = lambda: [spark.newSession().table(f"{db}.{name}").count() for name in names]
+    first = sinks.publish_relations(spark, rows(3), db, folder)
+    broken = rows(5) | {"b": spark.range(5).select(F.raise_error(F.lit("broken")).alias("id"))}
+    with pytest.raises(Exception, match="broken"):
+        sinks.publish_relations(spark, broken, db, folder)
+    assert shown() == [3, 3]
+    second = sinks.publish_relations(spark, rows(4), db, folder)
+    assert shown() == [4, 4] and first != second
+    with pytest.raises(Exception, match="c_"):  # no such relation in the first version
+        sinks.switch_version(spark, ["a", "c"], db, first)
+    assert shown() == [4, 4]
+    sinks.switch_version(spark, names, db, first)
+    assert shown() == [3, 3] and sinks.published_version(spark, db, "a") == first
 
 
 def _land(spark, base, landing, waves):

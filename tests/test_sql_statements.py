@@ -6,9 +6,9 @@ from __future__ import annotations
 import pytest
 
 from compare import compare_with_sql
-from wattline.plans import kpi_jobs, monthly_jobs, quality_jobs, report_jobs
+from wattline.plans import demand_jobs, kpi_jobs, monthly_jobs, quality_jobs, report_jobs
 
-MODULES = (monthly_jobs, quality_jobs, report_jobs)
+MODULES = (demand_jobs, monthly_jobs, quality_jobs, report_jobs)
 
 # Jobs on current readings: copies tied on (received_at, upload_id) may
 # legitimately differ, and the copy with repeated keys has such ties.

@@ -208,11 +208,11 @@ def worst_shift(readings: DataFrame, by: Sequence[str] = METER_DAY,
 
 def with_previous_month(monthly: DataFrame, keys: Sequence[str], value: str = "total_usage",
                         previous: str = "previous_usage") -> DataFrame:
-    """Attach the value of the immediately preceding calendar month (null
-    when that month is absent) by an equi-join on the shifted month."""
-    prev = monthly.select(*keys, F.add_months("month", 1).alias("month"),
-                          F.col(value).alias(previous))
-    return monthly.join(prev, [*keys, "month"], "left")
+    """Attach the value of the immediately preceding calendar month, null when
+    that month is absent. `monthly` has one row for each key and month."""
+    number = F.year("month") * 12 + F.month("month")
+    before = Window.partitionBy(*keys).orderBy(number).rangeBetween(-1, -1)
+    return monthly.withColumn(previous, F.max(value).over(before))
 
 
 def change_ratio(current: str = "total_usage", previous: str = "previous_usage") -> Column:

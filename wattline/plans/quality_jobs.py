@@ -119,7 +119,9 @@ FROM w GROUP BY "column" """
 
 
 def category_domains(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.category_domains(cleaned(spark, base_dir))
+    # each spelling is normalized once
+    spelled = read_readings(spark, base_dir).select(*cleaning.LABEL_COLUMNS).distinct()
+    return quality.category_domains(cleaning.normalize_labels(spelled))
 
 
 def row_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -43,6 +43,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return _join(base, "wattline", job, uuid.uuid4().hex)
 
 
+def store_once(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` to a fresh folder and read it back: its rows, and what was
+    computed from their place, then stay the same for all later steps."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _join(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])

@@ -8,8 +8,10 @@ only once it is complete, so a failed load leaves the stored table as it was.
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 from wattline.functions import columns as C
 from wattline.operators.dimensions import (dim_date, dim_load_type, dim_shift, dim_time,
                                            dim_week_status, fact_consumption)
-from wattline.session import run_dir
 
 MONTH_COLUMN = "month"
+# Property of a published view that names the version it shows.
+VERSION_KEY = "wattline.version"
 STAR_RELATIONS = ("fact_consumption", "dim_load_type", "dim_week_status", "dim_time",
                   "dim_date", "dim_shift")
 
@@ -62,9 +65,15 @@ def write_snapshot(df: DataFrame, target: str, ts: str = "date") -> None:
     replace_folder(df.sparkSession, target, lambda folder: write_by_month(out, folder))
 
 
-def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.parquet(target)
-    return df.withColumn(MONTH_COLUMN, F.col(MONTH_COLUMN).cast("date"))
+def read_snapshot(spark: SparkSession, target: str, start: date | None = None,
+                  end: date | None = None) -> DataFrame:
+    """The stored table, or its months from that of `start` to that of `end`;
+    the files of other months are not opened."""
+    month = F.col(MONTH_COLUMN)
+    df = spark.read.parquet(target).withColumn(MONTH_COLUMN, month.cast("date"))
+    if start is not None:
+        df = df.where(month >= F.lit(start.replace(day=1)))
+    return df if end is None else df.where(month <= F.lit(end))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str,
@@ -75,14 +84,71 @@ def write_jdbc(df: DataFrame, url: str, table: str,
      .jdbc(url, table, properties=dict(properties or {})))
 
 
-def publish_star_schema(spark: SparkSession, clean: DataFrame,
-                        database: str | None = None) -> dict[str, DataFrame]:
+def publish_relations(spark: SparkSession, relations: Mapping[str, DataFrame], database: str,
+                      folder: str | None = None) -> str:
+    """Publish relations under stable names of a database, for all sessions.
+
+    Every run stores its relations as tables of a version of their own. Once all
+    of them are complete, a permanent view of each relation's name is switched
+    to the new version. A run that fails changes no view. Earlier versions stay,
+    for queries that still read them; `switch_version` goes back to one. Tables
+    lie under `folder`, or in the warehouse. Returns the version.
+    """
+    version = f"v{time.time_ns()}"
+    place = f" LOCATION '{folder}/database'" if folder else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
+    stored = []
+    try:
+        for name, df in relations.items():
+            writer = df.write.format("parquet")
+            if folder:
+                writer = writer.option("path", f"{folder}/{version}/{name}")
+            stored.append(name)
+            writer.saveAsTable(f"`{database}`.`{name}_{version}`")
+    except Exception:
+        for name in stored:
+            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}_{version}`")
+        raise
+    switch_version(spark, relations, database, version)
+    return version
+
+
+def published_version(spark: SparkSession, database: str, name: str) -> str | None:
+    """The version that a published relation shows, if there is one."""
+    if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
+        return None
+    properties = spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{name}`").collect()
+    return next((r["value"] for r in properties if r["key"] == VERSION_KEY), None)
+
+
+def switch_version(spark: SparkSession, names: Iterable[str], database: str, version: str) -> None:
+    """Let the published names show the tables of a stored version: all of
+    them, or, if one can't be switched, none."""
+    def show(name: str, version: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` TBLPROPERTIES ('{VERSION_KEY}' = '{version}') "
+                  f"AS SELECT * FROM `{database}`.`{name}_{version}`")
+
+    before: dict[str, str | None] = {}
+    try:
+        for name in names:
+            earlier = published_version(spark, database, name)
+            show(name, version)
+            before[name] = earlier
+    except Exception:
+        for name, earlier in before.items():
+            if earlier:
+                show(name, earlier)
+            else:
+                spark.sql(f"DROP VIEW `{database}`.`{name}`")
+        raise
+
+
+def publish_star_schema(spark: SparkSession, clean: DataFrame, database: str | None = None,
+                        folder: str | None = None) -> dict[str, DataFrame]:
     """Publish the fact and the five dimensions under stable names.
 
-    Without a database the relations are session views (create or replace,
-    so a second run succeeds). With one, each relation is first saved as a
-    managed table of that database, replacing the previous one, so any
-    permanent view built on them refers to stored tables.
+    With a database they are stored and stay readable for every session (see
+    `publish_relations`). Without one they are views of this session only.
     """
     shifts = dim_shift(spark)
     relations = {
@@ -97,15 +163,8 @@ def publish_star_schema(spark: SparkSession, clean: DataFrame,
         for name, df in relations.items():
             df.createOrReplaceTempView(name)
         return relations
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    # computed in full before any published table is touched
-    staged = run_dir(spark, "star-schema")
-    for name, df in relations.items():
-        df.write.parquet(f"{staged}/{name}")
-    for name in relations:
-        df = spark.read.parquet(f"{staged}/{name}")
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
-    return {name: spark.table(f"`{database}`.`{name}`") for name in relations}
+    publish_relations(spark, relations, database, folder)
+    return {name: scan_relation(spark, name, database) for name in relations}
 
 
 def scan_relation(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
