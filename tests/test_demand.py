@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import demand, slices
 from wattline.sources import sinks
+from wattline.streaming.totals import UsageTotals
 
 
 def at(text):
@@ -65,3 +66,26 @@ def test_one_stored_table_answers_overlapping_periods(spark, settled, tmp_path):
     assert got[2, "all", None] == (4, 1, 121.001) and got[1, "all", None] == (8, 3, 237.001)
     assert got[1, "site", "B"] == (1, 1, 0.0) and (2, "site", "B") not in got
     assert got[2, "load_type", "Light_Load"] == got[2, "shift", "Turno C"] == got[2, "all", None]
+
+
+def test_deliveries_bring_totals_up_to_date_and_list_changes(spark, tmp_path):
+    def lines(*rows):
+        return spark.createDataFrame([(1, site, u, date, usage, datetime(2018, 4, at)) for site, u, date, usage, at in rows],
+                                     "meter_id long, site_code string, upload_id long, date string, usage_kwh double, "
+                                     "received_at timestamp")
+
+    first = lines(("a", 1, "1/3/2018 00:00", 5.0, 1), ("a", 1, "1/3/2018 00:15", None, 1), ("a", 1, "2/3/2018 0:00", 1.0, 1))
+    # a correction that moves a reading to another site, an older copy, and a line without a date
+    second = lines(("b", 3, "1/3/2018 0:00", 7.0, 3), ("c", 2, "01/03/2018 00:00", 9.0, 2), ("a", 3, None, 9.0, 3),
+                   ("a", 3, "2/3/2018 0:00", 1.0, 3))
+    daily = UsageTotals(spark, str(tmp_path / "daily"))
+    hourly = UsageTotals(spark, str(tmp_path / "hourly"), ("site", "window_start"), ("window_start",))
+    assert daily.read().count() == daily.changes().count() == 0
+    for name, delivery in (("1", first), ("2", second), ("2", second), ("1", first), ("3", first.limit(0))):
+        daily.update(name, delivery)
+        hourly.update(name, delivery)
+    assert sorted(map(tuple, daily.read().collect())) == [(1, date(2018, 3, 1), 2, 7.0), (1, date(2018, 3, 2), 1, 1.0)]
+    got = {(r.site, r.window_start): (r.n_readings, r.total_usage) for r in hourly.read().collect()}
+    assert got == {("B", at("03-01T00:00")): (1, 7.0), ("A", at("03-01T00:00")): (1, None), ("A", at("03-02T00:00")): (1, 1.0)}
+    assert {(r.delivery, r.day.day, r.total_usage, r.previous_usage) for r in daily.changes().collect()} == {
+        ("1", 1, 5.0, None), ("1", 2, 1.0, None), ("2", 1, 7.0, 5.0)}

@@ -4,16 +4,19 @@ state the same results."""
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattline.functions import columns as C
 from wattline.operators import demand, slices
 from wattline.operators.current import settled_readings
 from wattline.plans.monthly_jobs import SETTLED_SQL
 from wattline.session import run_dir
 from wattline.sources import sinks
 from wattline.sources.tables import read_meters, read_readings, read_sites
+from wattline.streaming.totals import UsageTotals
 
 
 def energy_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,3 +117,38 @@ SELECT period_start, slice_by, slice, count(*) AS n_readings, count(DISTINCT day
        avg(pf) / 100 AS avg_power_factor, 0.25 * count(*) FILTER (WHERE pf < 92) AS off_target_hours,
        count(*) FILTER (WHERE u > 480) AS peak_exceedances, sum(co2) AS total_co2
 FROM sliced GROUP BY ALL"""
+
+
+def refresh_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take in the lines of each month of arrival, one after the other, and
+    list the daily totals that each delivery added or changed."""
+    readings, arrival = read_readings(spark, base_dir), F.col("received_at")
+    totals = UsageTotals(spark, run_dir(spark, "daily-usage"), digits=2)
+    arrived = F.trunc(C.utc_date("received_at"), "month")
+    for month in sorted(r[0] for r in readings.select(arrived).distinct().collect()):
+        start = datetime(month.year, month.month, 1, tzinfo=UTC)
+        end = (start + timedelta(days=31)).replace(day=1)
+        totals.update(month.isoformat(), readings.where((arrival >= F.lit(start)) & (arrival < F.lit(end))))
+    return totals.changes().select(
+        F.col("delivery").cast("date").alias("delivery"), "meter_id", "day", "n_readings", "total_usage",
+        "previous_readings", "previous_usage")
+
+
+REFRESH_DAILY_USAGE_SQL = """
+WITH r AS (
+  SELECT meter_id, upload_id, received_at, CAST(date_trunc('month', received_at) AS DATE) AS arrived,
+         strptime(date, '%d/%m/%Y %H:%M') AS t, CASE WHEN NOT isnan(usage_kwh) THEN usage_kwh END AS u
+  FROM meter_readings)
+, known AS (  -- the lines received up to each delivery
+  SELECT d.delivery, r.* FROM r JOIN (SELECT DISTINCT arrived AS delivery FROM r) d ON r.arrived <= d.delivery
+  WHERE t IS NOT NULL)
+, current AS (SELECT delivery, meter_id, t, min(u) AS u
+              FROM (SELECT *, rank() OVER (PARTITION BY delivery, meter_id, t
+                                           ORDER BY received_at DESC, upload_id DESC) AS place FROM known)
+              WHERE place = 1 GROUP BY ALL)
+, totals AS (SELECT delivery, meter_id, CAST(t AS DATE) AS day, count(*) AS n_readings, round(sum(u), 2) AS total_usage
+             FROM current GROUP BY ALL)
+, steps AS (SELECT *, lag(n_readings) OVER w AS previous_readings, lag(total_usage) OVER w AS previous_usage
+            FROM totals WINDOW w AS (PARTITION BY meter_id, day ORDER BY delivery))
+SELECT * FROM steps
+WHERE previous_readings IS DISTINCT FROM n_readings OR previous_usage IS DISTINCT FROM total_usage"""

@@ -27,6 +27,11 @@ STAR_RELATIONS = ("fact_consumption", "dim_load_type", "dim_week_status", "dim_t
                   "dim_date", "dim_shift")
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def replace_folder(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
     """Replace the table folder `target` by what `write(folder)` writes.
 

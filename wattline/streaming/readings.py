@@ -9,29 +9,20 @@ Exactly-once results under restarts and lost executors come from two
 standard pieces: the checkpoint (source offsets and operator state) and
 sinks that are idempotent per micro-batch - the file sink's own log, or a
 `foreachBatch` that overwrites the folder named after the batch id, so a
-replayed batch rewrites the same files instead of adding to them.
+replayed batch rewrites the same files instead of adding to them. No row
+passes through Python: batches are worked on with DataFrame operators.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from wattline.config import PEAK_LIMIT_KWH
-from wattline.functions import columns as C
 from wattline.operators.cleaning import clean_readings
-
-# The per-group functions below run in Python workers; ship them by value so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from wattline.streaming.totals import UsageTotals, first_alerts, read_alerts
 
 READINGS_SCHEMA = (
     "meter_id bigint, site_code string, upload_id bigint, date string, usage_kwh double, "
@@ -72,191 +63,52 @@ def ingest_readings(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 
 # ---------------------------------------------------------------------------
-# Current readings as a changelog
+# Totals and alerts: each micro-batch is a delivery
 # ---------------------------------------------------------------------------
 
-CHANGE_SCHEMA = ("meter_id long, day int, t long, site string, d_n long, "
-                 "d_usage double, d_nonnull long")
-SLOT_STATE_SCHEMA = ("t array<long>, rec array<long>, up array<long>, "
-                     "usage array<double>, site array<string>")
-
-
-def _keyed(stream: DataFrame) -> DataFrame:
-    """Arrival rows with long-typed times for the stateful step: wall-clock
-    seconds of the reading time, microseconds of the arrival."""
-    t = C.parse_reading_time("date")
-    return (stream.where(F.col("date").isNotNull())
-            .select("meter_id",
-                    F.unix_date(F.to_date(t)).alias("day"),
-                    C.epoch_seconds_ntz(t).alias("t"),
-                    F.unix_micros("received_at").alias("rec"),
-                    F.col("upload_id").alias("up"),
-                    C.nan_to_null("usage_kwh").alias("usage"),
-                    C.normalize_site("site_code").alias("site")))
-
-
-def _present(x) -> bool:
-    return x is not None and not (isinstance(x, float) and np.isnan(x))
-
-
-def _slot_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (meter, day): keep the current copy of each reading time and emit
-    what changed - a retraction of the replaced copy and the new one.
-
-    A group holds at most one day of one meter, so a plain pass over its
-    rows is cheaper than frame operations."""
-    meter_id, day = key
-    cur = {}
-    if state.exists:
-        for t, rec, up, u, site in zip(*state.get):
-            cur[t] = (rec, up, u, site)
-    t_out, site_out, dn_out, du_out, dnn_out = [], [], [], [], []
-
-    def emit(sign, site, u):
-        site_out.append(site)
-        dn_out.append(sign)
-        ok = _present(u)
-        du_out.append(sign * u if ok else 0.0)
-        dnn_out.append(sign if ok else 0)
-
-    for pdf in batches:
-        rows = zip(pdf["t"].tolist(), pdf["rec"].tolist(), pdf["up"].tolist(),
-                   pdf["usage"].tolist(), pdf["site"].tolist())
-        for t, rec, up, u, site in rows:
-            old = cur.get(t)
-            if old is not None and (rec, up) <= (old[0], old[1]):
-                continue
-            if old is not None:
-                t_out.append(t)
-                emit(-1, old[3], old[2])
-            t_out.append(t)
-            emit(1, site, u)
-            cur[t] = (rec, up, u if _present(u) else None, site)
-    if not t_out:
-        return
-    keys = list(cur)
-    state.update((keys, [cur[k][0] for k in keys], [cur[k][1] for k in keys],
-                  [cur[k][2] for k in keys], [cur[k][3] for k in keys]))
-    yield pd.DataFrame({"meter_id": meter_id, "day": day, "t": pd.Series(t_out, dtype="int64"),
-                        "site": site_out, "d_n": pd.Series(dn_out, dtype="int64"),
-                        "d_usage": pd.Series(du_out, dtype="float64"),
-                        "d_nonnull": pd.Series(dnn_out, dtype="int64")})
-
-
-def current_reading_changes(stream: DataFrame) -> DataFrame:
-    """Changelog of current readings: for each micro-batch, +1 rows for
-    readings that became current and -1 rows for copies they replaced.
-
-    State is kept per (meter, day), so one group holds at most a day of one
-    meter's reading times, however skewed meters are. Late files are
-    accepted without a cut-off, so state is never expired.
-    """
-    return _keyed(stream).groupBy("meter_id", "day").applyInPandasWithState(
-        _slot_changes, CHANGE_SCHEMA, SLOT_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def _ledger_sink(target: str, totals: Callable[[DataFrame], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        totals(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-    return write
-
-
-def _run_ledger(changes: DataFrame, target: str, checkpoint: str,
-                totals: Callable[[DataFrame], DataFrame]) -> None:
-    _run(changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-         .foreachBatch(_ledger_sink(target, totals)))
-
-
-def _summed(ledger: DataFrame, keys: list[str]) -> DataFrame:
-    g = ledger.groupBy(*keys).agg(F.sum("d_n").alias("n_readings"),
-                                  F.sum("d_usage").alias("_usage"),
-                                  F.sum("d_nonnull").alias("_nonnull"))
-    return (g.where(F.col("n_readings") > 0)
-            .withColumn("total_usage", F.when(F.col("_nonnull") > 0, F.col("_usage")))
-            .drop("_usage", "_nonnull"))
-
-
-# --- per-meter daily totals --------------------------------------------------
-
-def _daily_delta(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("meter_id", "day").agg(
-        F.sum("d_n").alias("d_n"), F.sum("d_usage").alias("d_usage"),
-        F.sum("d_nonnull").alias("d_nonnull"))
+def _run_batches(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, str], None]) -> None:
+    """Hand each micro-batch to `take`, with its number as its name. A batch
+    that is repeated after a failure has the same name and lines."""
+    _run(stream.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda batch, number: take(batch, str(number))))
 
 
-def maintain_daily_usage(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Keep per-meter daily totals current: each batch stores the change of
-    every touched (meter, day) under its batch id."""
-    _run_ledger(current_reading_changes(stream), target, checkpoint, _daily_delta)
+def _daily(spark: SparkSession, target: str) -> UsageTotals:
+    return UsageTotals(spark, target)
 
 
-def read_daily_usage(spark: SparkSession, target: str) -> DataFrame:
-    s = _summed(spark.read.parquet(target), ["meter_id", "day"])
-    return s.select("meter_id", F.date_from_unix_date("day").alias("day"), "n_readings",
-                    "total_usage")
+def _hourly(spark: SparkSession, target: str) -> UsageTotals:
+    return UsageTotals(spark, target, ("site", "window_start"), ("window_start",))
 
 
-# --- hourly site totals ------------------------------------------------------
+def maintain_daily_usage(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Keep per-meter daily totals current in the table at `target`."""
+    _run_batches(stream, checkpoint, lambda batch, name: _daily(batch.sparkSession, target).update(name, batch))
 
-def _hourly_delta(batch: DataFrame) -> DataFrame:
-    window_start = F.floor(F.col("t") / 3600) * 3600
-    return batch.groupBy("site", window_start.alias("w")).agg(
-        F.sum("d_n").alias("d_n"), F.sum("d_usage").alias("d_usage"),
-        F.sum("d_nonnull").alias("d_nonnull"))
+
+def read_daily_usage(spark: SparkSession, target: str) -> DataFrame:
+    return _daily(spark, target).read()
 
 
 def maintain_hourly_site_usage(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Site energy in one-hour tumbling windows of reading time. A re-sent
-    reading moves its energy between windows (and sites) through the
-    changelog, so windows never close and late rows always count."""
-    _run_ledger(current_reading_changes(stream), target, checkpoint, _hourly_delta)
+    reading may move its energy to another site, so windows never close and
+    late lines always count."""
+    _run_batches(stream, checkpoint, lambda batch, name: _hourly(batch.sparkSession, target).update(name, batch))
 
 
 def read_hourly_site_usage(spark: SparkSession, target: str) -> DataFrame:
-    s = _summed(spark.read.parquet(target), ["site", "w"])
-    return s.select("site", C.from_epoch_seconds_ntz("w").alias("window_start"),
-                    "n_readings", "total_usage")
-
-
-# ---------------------------------------------------------------------------
-# Peak alerts
-# ---------------------------------------------------------------------------
-
-ALERT_SCHEMA = "meter_id long, t long, rec long, up long, usage double"
-ALERT_STATE_SCHEMA = "t array<long>"
-
-
-def _first_alerts(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    meter_id, _day = key
-    rows = pd.concat(list(batches), ignore_index=True)
-    seen = set(state.get[0]) if state.exists else set()
-    first = rows.sort_values(["t", "rec", "up"], kind="mergesort").groupby("t").head(1)
-    fresh = first[~first["t"].isin(seen)]
-    if fresh.empty:
-        return
-    state.update((sorted(seen | set(fresh["t"].astype("int64").tolist())),))
-    yield pd.DataFrame({"meter_id": meter_id, "t": fresh["t"].astype("int64"),
-                        "rec": fresh["rec"].astype("int64"), "up": fresh["up"].astype("int64"),
-                        "usage": fresh["usage"].astype("float64")})
+    return _hourly(spark, target).read()
 
 
 def raise_peak_alerts(stream: DataFrame, target: str, checkpoint: str,
                       limit: float = PEAK_LIMIT_KWH) -> None:
     """One alert per (meter, reading time) whose usage exceeds `limit`, from
     the first file that shows it; repeats and later corrections never
-    re-alert or withdraw it. Only alerting rows reach the stateful step."""
-    hot = _keyed(stream).where(F.col("usage") > F.lit(limit))
-    alerts = hot.groupBy("meter_id", "day").applyInPandasWithState(
-        _first_alerts, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    _run(alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-         .foreachBatch(_ledger_sink(target, lambda b: b)))
+    re-alert or withdraw it."""
+    _run_batches(stream, checkpoint, lambda batch, name: first_alerts(
+        batch.sparkSession, target, name, batch, limit))
 
 
 def read_peak_alerts(spark: SparkSession, target: str) -> DataFrame:
-    a = spark.read.parquet(target)
-    return a.select("meter_id", C.from_epoch_seconds_ntz("t").alias("reading_time"),
-                    F.timestamp_micros("rec").alias("alert_received_at"),
-                    F.col("up").alias("upload_id"), F.col("usage").alias("usage_kwh"))
+    return read_alerts(spark, target).drop("delivery")
