@@ -25,6 +25,10 @@ _WORD_START = r"(?<=\P{L})(?=\p{L})"
 
 ENGLISH_DAY_FORMAT = "EEEE"
 
+# Labels that normalization leaves as they are.
+USUAL_LABELS = (*config.KNOWN_LOAD_TYPES, *config.KNOWN_WEEK_STATUSES, "Monday", "Tuesday",
+                "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,10 +56,12 @@ def normalize_label(c) -> Column:
     text or follows a non-letter and lower-case every other letter.
 
     'light_load' -> 'Light_Load', ' weekday ' -> 'Weekday',
-    'Light Load' -> 'Light Load'. Null stays null.
+    'Light Load' -> 'Light Load'. Null stays null. Usual labels, which most
+    values are, are recognized first, as taking a text apart is slow.
     """
     pieces = F.split(F.lower(strip_unicode(c)), _WORD_START)
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    rewritten = F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    return F.when(_col(c).isin(*USUAL_LABELS), _col(c)).otherwise(rewritten)
 
 
 def normalize_site(c="site_code") -> Column:
