@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.operators import demand, slices
+from wattline.operators import demand, series, slices
 from wattline.sources import sinks
 from wattline.streaming.totals import UsageTotals
 
@@ -53,6 +53,51 @@ def test_energy_levels_add_up(spark, settled):
     assert march == {("total", None): 3, ("state", None): 3, ("site", None): 3, ("feeder", None): 2, ("feeder", "incomer"): 1}
 
 
+def test_duration_curve_falls_and_breaks_ties_by_time(settled):
+    got = [tuple(r) for r in demand.load_duration_curve(settled).orderBy("site", "position").collect()]
+    assert got == [("A", 1, at("03-01T23:30"), 116.0, 1 / 3), ("A", 2, at("03-02T00:30"), 116.0, 2 / 3),
+                   ("A", 3, at("03-02T01:45"), 5.0, 1.0), ("B", 1, at("04-01T00:00"), 0.0, 1.0)]
+
+
+def test_overloads_run_past_midnight_and_end_at_gaps_and_low_readings(spark):
+    usage = {1: [("03-31T23:00", 11.0), ("03-31T23:45", 12.0), ("04-01T00:45", 13.0), ("04-01T01:46", 11.0),
+                 ("04-01T02:00", 10.0), ("04-01T02:15", 11.0), ("04-01T02:30", None), ("04-01T02:45", 14.0),
+                 ("04-02T23:45", 20.0), ("04-03T00:00", 9.0), ("04-03T00:15", 20.0)],
+             2: [("04-01T00:00", 480.0), ("04-01T00:15", 481.0)], 3: [("04-01T00:00", 480.5)]}
+    rows = [(m, at(t), u) for m, readings in usage.items() for t, u in readings]
+    readings = spark.createDataFrame(rows, "meter_id long, reading_time timestamp_ntz, usage_kwh double")
+    meters = spark.createDataFrame([(1, 10.0), (2, None)], "meter_id long, peak_limit_kwh double")
+    assert sorted(map(tuple, demand.peak_episodes(readings, meters).collect())) == [
+        (1, at("03-31T23:00"), at("04-01T00:45"), 3, 13.0, 6.0), (1, at("04-01T01:46"), at("04-01T01:46"), 1, 11.0, 1.0),
+        (1, at("04-01T02:15"), at("04-01T02:45"), 2, 14.0, 5.0), (1, at("04-02T23:45"), at("04-02T23:45"), 1, 20.0, 10.0),
+        (1, at("04-03T00:15"), at("04-03T00:15"), 1, 20.0, 10.0), (2, at("04-01T00:15"), at("04-01T00:15"), 1, 481.0, 1.0),
+        (3, at("04-01T00:00"), at("04-01T00:00"), 1, 480.5, 0.5)]
+
+
+def test_energy_follows_the_registry_from_the_day_of_a_booking(spark, settled):
+    booked = [(1, 1, "B", date(2018, 3, 2)), (2, 1, " c", date(2018, 3, 2)), (3, 2, "A", date(2018, 4, 1))]
+    assignments = spark.createDataFrame(booked, "assignment_id long, meter_id long, site_code string, valid_from date")
+    got = {(r[0], r[1].month): tuple(r)[2:] for r in demand.registry_site_energy(settled, assignments).collect()}
+    assert got == {("A", 3): (pytest.approx(237.001), pytest.approx(202.001), 0.0, 35.0), ("C", 3): (0.0, 35.0, 35.0, 0.0),
+                   ("A", 4): (0.0, 0.0, 0.0, 0.0), ("B", 4): (0.0, 0.0, 0.0, 0.0)}
+
+
+def test_trend_forecasts_look_back_seven_dates_only(spark):
+    rows = [(1, at("03-01T10:00"), 10.0), (1, at("03-02T10:00"), 20.0), (1, at("03-03T10:00"), None),
+            (1, at("03-08T10:00"), 30.0), (1, at("03-16T10:00"), 99.0), (2, at("03-01T10:00"), 0.0), (2, at("03-02T10:00"), 0.0)]
+    readings = spark.createDataFrame(rows, "meter_id long, reading_time timestamp_ntz, usage_kwh double")
+    # forecasts of 10 for the 2nd and 15 for the 8th; none for the 16th
+    assert sorted(map(tuple, series.trend_backtest(readings).collect())) == [
+        (1, 2, -12.5, 12.5, 0.5), (2, 1, 0.0, 0.0, None)]
+
+
+def test_gaps_scan_their_input_once(spark, settled):
+    runs = series.cadence_histogram(settled)
+    runs.collect()
+    plan = runs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_one_stored_table_answers_overlapping_periods(spark, settled, tmp_path):
     readings = settled.withColumns({"load_type": F.lit(" light_load"), "co2tco2": F.lit(1.0),
                                     "lagging_current_power_factor": F.lit(80.0)})

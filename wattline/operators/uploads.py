@@ -88,9 +88,28 @@ def stale_meters(meters: DataFrame, readings: DataFrame, stale_days: int = confi
                     (F.col("last_reading").isNull() | (silent > stale_days)).alias("stale"))
 
 
+def booked_sites(assignments: DataFrame) -> DataFrame:
+    """The site that the registry gives each meter, and the days `valid_from`
+    (included) to `valid_until` (excluded, null for the last) on which it
+    holds. Of several bookings for one day the last one counts."""
+    booked = assignments.groupBy("meter_id", "valid_from").agg(
+        F.max_by("site_code", "assignment_id").alias("_site"))
+    until = F.lead("valid_from").over(Window.partitionBy("meter_id").orderBy("valid_from"))
+    return booked.select("meter_id", "valid_from", until.alias("valid_until"),
+                         C.normalize_site("_site").alias("registry_site"))
+
+
+def join_booked_site(days: DataFrame, assignments: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows of a meter and `day` with the meter's `registry_site` of that day."""
+    booked = booked_sites(assignments).withColumnRenamed("meter_id", "_meter")
+    held = ((F.col("meter_id") == F.col("_meter")) & (F.col("day") >= F.col("valid_from"))
+            & (F.col("valid_until").isNull() | (F.col("day") < F.col("valid_until"))))
+    return days.join(booked, held, how).drop("_meter", "valid_from", "valid_until")
+
+
 def meter_registry_drift(readings: DataFrame, assignments: DataFrame) -> DataFrame:
     """Uploads whose lines name another site than the registry gives the meter
-    for that day. Of several bookings for one day the last one holds.
+    for that day.
 
     Lines are counted per upload and day before they meet the meter's few
     bookings, so a busy meter brings little to the join.
@@ -98,13 +117,6 @@ def meter_registry_drift(readings: DataFrame, assignments: DataFrame) -> DataFra
     lines = readings.where(F.col("reading_time").isNotNull()).groupBy(
         "upload_id", "meter_id", C.normalize_site("site_code").alias("reported_site"),
         F.to_date("reading_time").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
-    booked = assignments.groupBy("meter_id", "valid_from").agg(
-        F.max_by("site_code", "assignment_id").alias("_site"))
-    until = F.lead("valid_from").over(Window.partitionBy("meter_id").orderBy("valid_from"))
-    booked = booked.select(F.col("meter_id").alias("_meter"), "valid_from", until.alias("_until"),
-                           C.normalize_site("_site").alias("registry_site"))
-    held = ((F.col("meter_id") == F.col("_meter")) & (F.col("day") >= F.col("valid_from"))
-            & (F.col("_until").isNull() | (F.col("day") < F.col("_until"))))
-    return lines.join(booked, held).where("reported_site <> registry_site").groupBy(
+    return join_booked_site(lines, assignments).where("reported_site <> registry_site").groupBy(
         "upload_id", "meter_id", "reported_site", "registry_site").agg(
         F.sum("_n").alias("n_lines"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions import columns as C
-from wattline.operators import demand, slices
+from wattline.operators import demand, series, slices
 from wattline.operators.current import settled_readings
 from wattline.plans.monthly_jobs import SETTLED_SQL
 from wattline.session import run_dir
 from wattline.sources import sinks
-from wattline.sources.tables import read_meters, read_readings, read_sites
+from wattline.sources.tables import read_meters, read_readings, read_site_assignments, read_sites
 from wattline.streaming.totals import UsageTotals
 
 
@@ -74,6 +74,68 @@ FROM (SELECT *, unnest(generate_series(slot + INTERVAL '15 minutes', later - INT
       FROM pairs WHERE later - slot <= INTERVAL '1 hour')"""
 
 
+def load_duration_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.load_duration_curve(settled_readings(read_readings(spark, base_dir), ["site_code", "usage_kwh"]))
+
+
+LOAD_DURATION_CURVE_SQL = SETTLED_SQL + """
+, demand AS (SELECT site, time_bucket(INTERVAL '15 minutes', t) AS slot_time, round(sum(u), 2) AS demand_kwh
+             FROM s WHERE u IS NOT NULL GROUP BY ALL)
+SELECT site, row_number() OVER (PARTITION BY site ORDER BY demand_kwh DESC, slot_time) AS position, slot_time,
+       demand_kwh, position / count(*) OVER (PARTITION BY site) AS time_share
+FROM demand"""
+
+
+def peak_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.peak_episodes(settled_readings(read_readings(spark, base_dir), ["usage_kwh"]),
+                                read_meters(spark, base_dir))
+
+
+PEAK_EPISODES_SQL = SETTLED_SQL + """
+, m AS (SELECT s.meter_id, t, u, coalesce(peak_limit_kwh, 480) AS peak,
+               lag(t) OVER w AS last_t, lag(u > coalesce(peak_limit_kwh, 480)) OVER w AS last_above
+        FROM s LEFT JOIN meters USING (meter_id) WHERE u IS NOT NULL WINDOW w AS (PARTITION BY s.meter_id ORDER BY t))
+, e AS (SELECT *, count(*) FILTER (WHERE NOT coalesce(last_above AND t - last_t <= INTERVAL '1 hour', FALSE))
+                  OVER (PARTITION BY meter_id ORDER BY t) AS episode
+        FROM m WHERE u > peak)
+SELECT meter_id, min(t) AS episode_start, max(t) AS episode_end, count(*) AS n_readings, max(u) AS max_usage,
+       sum(u - peak) AS excess_kwh
+FROM e GROUP BY meter_id, episode"""
+
+
+def registry_site_energy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.registry_site_energy(settled_readings(read_readings(spark, base_dir), ["site_code", "usage_kwh"]),
+                                       read_site_assignments(spark, base_dir))
+
+
+REGISTRY_SITE_ENERGY_SQL = SETTLED_SQL + """
+, b AS (SELECT meter_id, valid_from, upper(trim(arg_max(site_code, assignment_id))) AS site
+        FROM site_assignments GROUP BY meter_id, valid_from)
+, placed AS (SELECT s.month, s.site AS reported, coalesce(b.site, s.site) AS registry, s.u
+             FROM s ASOF LEFT JOIN b ON s.meter_id = b.meter_id AND CAST(s.t AS DATE) >= b.valid_from)
+, parts AS (SELECT reported AS site, month, u AS reported_usage, 0 AS registry_usage, 0 AS moved_in,
+                   CASE WHEN reported <> registry THEN u END AS moved_out FROM placed
+            UNION ALL
+            SELECT registry, month, 0, u, CASE WHEN reported <> registry THEN u END, 0 FROM placed)
+SELECT site, month, coalesce(sum(reported_usage), 0) AS reported_usage, coalesce(sum(registry_usage), 0) AS registry_usage,
+       coalesce(sum(moved_in), 0) AS moved_in, coalesce(sum(moved_out), 0) AS moved_out
+FROM parts GROUP BY site, month"""
+
+
+def trend_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test the weekly trend as a forecast of each meter's next day."""
+    return series.trend_backtest(settled_readings(read_readings(spark, base_dir), ["usage_kwh"]))
+
+
+TREND_FORECAST_BACKTEST_SQL = SETTLED_SQL + """
+, daily AS (SELECT meter_id, CAST(t AS DATE) AS day, sum(u) AS total FROM s WHERE u IS NOT NULL GROUP BY ALL)
+, tested AS (SELECT d.meter_id, d.day, d.total, avg(p.total) AS forecast
+             FROM daily d JOIN daily p ON p.meter_id = d.meter_id AND p.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY ALL)
+SELECT meter_id, count(*) AS n_days, avg(forecast - total) AS bias, avg(abs(forecast - total)) AS mean_abs_error,
+       sum(abs(forecast - total)) / nullif(sum(total), 0) AS error_ratio
+FROM tested GROUP BY meter_id"""
+
+
 # Periods that the slice report answers by default, both ends included.
 REPORT_PERIODS = ((date(2018, 1, 1), date(2018, 2, 1)), (date(2018, 3, 1), date(2018, 3, 31)))
 
