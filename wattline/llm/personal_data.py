@@ -12,6 +12,10 @@ functions over the texts, without an exchange.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +39,10 @@ PROPOSALS = (
     rf"(?<!{_LOCAL}){_LOCAL}++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++",
 )
 CONTEXT = 24
+SPAN = "struct<kind: string, start: int, end: int, value: string, before: string>"
+#: Items gathered before they are added to a longer array, and characters of a
+#: text in which a place is sought.
+BLOCK, SLICE = 64, 1024
 MARK, OTHER_MARK = "\x01", "\x02"
 PRECISION = 0.98
 EXAMPLES = 6000
@@ -53,21 +61,65 @@ PERSONAL_WORDS = ("call ", "phone: ", "Tel. ", "contact ", "and ", "the ", "at "
 OTHER_WORDS = ("page ", "version ", "ISBN ", "date: ", "total $", "and ", "the ", "at ", "")
 
 
+def _blocks(items: Column, size: int) -> Column:
+    """An array's items in arrays of at most `size`; an empty one has one."""
+    # a one-element array names the items, so that they are computed once
+    return F.transform(F.array(items), lambda whole: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.ceil(F.size(whole) / size).cast("int") - 1, F.lit(0))),
+        lambda i: F.slice(whole, i * size + 1, F.lit(size))))[0]
+
+
+def _gather(items: Column, carry: Column, step: Callable[[Column, Column], tuple[Column, Column]],
+            kind: str, finish: Callable[[Column], Column], level: int = 2) -> Column:
+    """Go through an array with a carried value. `step` takes it and an item,
+    and gives the next one and an array of results of type `kind`; `finish`
+    takes the last `carry` and all results, `made`.
+
+    Spark copies a growing array at every step. So results are gathered in
+    blocks, and these in larger blocks, which keeps long arrays near linear.
+    """
+    start = F.struct(carry.alias("carry"), F.expr(f"cast(array() as array<{kind}>)").alias("made"))
+    grown = lambda state, carry, made: F.struct(
+        carry.alias("carry"), F.concat(state["made"], made).alias("made"))
+    if level == 0:
+        return F.aggregate(items, start, lambda state, item: grown(state, *step(state["carry"], item)), finish)
+    return F.aggregate(_blocks(items, BLOCK ** level), start, lambda state, block: _gather(
+        block, state["carry"], step, kind, lambda done: grown(state, done["carry"], done["made"]), level - 1), finish)
+
+
 def _spans(text: Column, pattern: str, kind: str) -> Column:
-    """All matches with their places, in code points. `text` has no `MARK`."""
+    """All matches with their places, in code points, and up to `CONTEXT`
+    characters before them. `text` has no `MARK`."""
     parts = F.split(F.regexp_replace(text, f"({pattern})", f"{MARK}$1{MARK}"), MARK, -1)
-    span = lambda at, part: F.struct(F.lit(kind).alias("kind"), at.alias("start"),
-                                     (at + F.char_length(part)).alias("end"), part.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), F.expr(
-        "cast(array() as array<struct<kind: string, start: int, end: int, value: string>>)").alias("found"))
+    last = lambda value: F.substring(value, -CONTEXT, CONTEXT)
+    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), F.lit("").alias("before"))
+
+    def step(state: Column, part: Column) -> tuple[Column, Column]:
+        end = state["at"] + F.char_length(part)
+        span = F.struct(F.lit(kind).alias("kind"), state["at"].alias("start"), end.alias("end"),
+                        part.alias("value"), state["before"].alias("before"))
+        after = F.struct(end.alias("at"), (~state["hit"]).alias("hit"),
+                         last(F.concat(state["before"], last(part))).alias("before"))
+        return after, F.when(state["hit"], F.array(span)).otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
 
-    def step(state: Column, part: Column) -> Column:
-        return F.struct(
-            (state["at"] + F.char_length(part)).alias("at"), (~state["hit"]).alias("hit"),
-            F.when(state["hit"], F.concat(state["found"], F.array(span(state["at"], part))))
-            .otherwise(state["found"]).alias("found"))
+    return _gather(parts, start, step, SPAN, lambda done: done["made"])
 
-    return F.aggregate(parts, start, step, lambda state: state["found"])
+
+def _meets(spans: Column, span: Column) -> Column:
+    """Whether a span overlaps one of `spans`, which are in order and apart:
+    halving finds the first that ends after the span's start."""
+    size = F.size(spans)
+
+    def halve(state: Column, _: Column) -> Column:
+        middle = F.shiftright(state["low"] + state["high"], 1)
+        early = F.get(spans, middle)["end"] <= span["start"]
+        return F.when(state["low"] >= state["high"], state).when(
+            early, F.struct((middle + 1).alias("low"), state["high"].alias("high"))).otherwise(
+            F.struct(state["low"].alias("low"), middle.alias("high")))
+
+    place = F.aggregate(F.sequence(F.lit(1), F.length(F.bin(size))),
+                        F.struct(F.lit(0).alias("low"), size.alias("high")), halve, lambda state: state["low"])
+    return F.coalesce(F.get(spans, place)["start"] < span["end"], F.lit(False))
 
 
 def _digits(value: Column) -> Column:
@@ -165,33 +217,42 @@ def personal_spans(text: Column, judge: Judge) -> Column:
     """All spans of a text: the strict formats in order of kind and start, then
     the selected proposals, of kind `other`, that overlap none of them."""
     text = F.translate(text, MARK, OTHER_MARK)
-    strict = F.concat(*[_strict(text, kind, pattern)
-                        for kind, pattern in FORMATS.items()])
+    strict = F.struct(*[_strict(text, kind, pattern).alias(kind) for kind, pattern in FORMATS.items()])
     loose = F.concat(*[_spans(text, p, "other") for p in PROPOSALS])
-    before = lambda s: F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1,
-                                   F.least(s["start"], F.lit(CONTEXT)))
     both = F.struct(strict.alias("strict"), loose.alias("loose"))
-    # a one-element array names the two lists, so that each is computed once
-    chosen = F.transform(F.array(both), lambda b: F.concat(b["strict"], F.array_sort(F.filter(
-        b["loose"], lambda s: ~F.exists(b["strict"], lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
-        & (judge.chance(features(s["value"], before(s))) >= judge.threshold)))))
-    return F.transform(chosen[0], lambda s: F.struct(s["kind"], s["start"], s["end"]))
+
+    def chosen(found: Column) -> Column:
+        free = lambda s: ~reduce(or_, [_meets(found["strict"][kind], s) for kind in FORMATS])
+        personal = lambda s: judge.chance(features(s["value"], s["before"])) >= judge.threshold
+        return F.concat(*[found["strict"][kind] for kind in FORMATS],
+                        F.array_sort(F.filter(found["loose"], lambda s: free(s) & personal(s))))
+
+    # a one-element array names the lists, so that each is computed once
+    return F.transform(F.transform(F.array(both), chosen)[0], lambda s: F.struct(s["kind"], s["start"], s["end"]))
 
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; of
     overlapping spans the first to start counts, and its rest goes as well."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    # places are counted from the start of a slice, not of the whole text
+    slices = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{SLICE}}}"), F.lit(0))
+
+    def replaced(slices: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = (F.floor(at / SLICE).cast("int") for at in (start, end))
+            near = F.array_join(F.slice(slices, first + 1, last - first + 1), "")
+            return F.substring(near, start % SLICE + 1, end - start)
+
+        def step(at: Column, s: Column) -> tuple[Column, Column]:
+            kept = F.concat(between(at, s["start"]), F.lit("<"), s["kind"], F.lit(">"))
+            return F.greatest(at, s["end"]), F.when(s["start"] >= at, F.array(kept)).otherwise(
+                F.expr("cast(array() as array<string>)"))
 
-    def step(state: Column, s: Column) -> Column:
-        new = s["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(new, F.concat(
-            state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]),
-            F.lit("<"), s["kind"], F.lit(">"))).otherwise(state["out"]).alias("out"))
+        return _gather(ordered, F.lit(0), step, "string", lambda done: F.concat(
+            F.array_join(done["made"], ""), between(done["carry"], F.char_length(text))))
 
-    return F.aggregate(ordered, start, step, lambda state: F.concat(
-        state["out"], F.substring(text, state["at"] + 1, F.char_length(text))))
+    return F.transform(F.array(slices), replaced)[0]
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
