@@ -99,6 +99,18 @@ def test_changed_questions_are_found_and_inconsistent_ones_are_not(spark, docs_o
     assert {3, 4, 6} <= kept and not kept & {0, 1}
 
 
+def test_all_documents_that_hold_an_item_are_listed(spark, docs_of, folder_of):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(400)]
+    passage = lambda n: " ".join(rng.choices(words, k=n))
+    items = [passage(rng.randint(3, 40)) for _ in range(40)]
+    texts = [" ".join([passage(30), *rng.sample(items, rng.randint(0, 3)), passage(30)]) for _ in range(150)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = templates.benchmark_leaks(spark, folder_of(documents=docs_of(texts), benchmark=benchmark))
+    assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {
+        (d, i, False) for d, text in enumerate(texts) for i, item in enumerate(items) if item in text}
+
+
 def leaks(spark, docs_of, item, texts):
     """The places of the texts that hold the item."""
     benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")

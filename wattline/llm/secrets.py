@@ -49,7 +49,10 @@ _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), (
 
 
 class Novelty:
-    """Measures how many compressed bytes a string adds to its surroundings."""
+    """Measures how many compressed bytes a string adds to its surroundings.
+
+    Words that neither they nor `identifiers` have count nearly as much as
+    random letters, so code with names of its own should pass its own list."""
 
     def __init__(self, identifiers: bytes = IDENTIFIERS):
         primed = zstandard.ZstdCompressionDict(

@@ -31,9 +31,10 @@ WINDOW = 8
 LITERAL = 4
 #: Share of an item's words that the matching windows of a document must cover.
 SHARE = 0.5
-#: Up to this many benchmark windows are sent to the tasks, 8 bytes each, to
-#: drop the windows of documents that cannot match; beyond it all are joined.
-FILTER_WINDOWS = 8_000_000
+#: The first bits of a window's hash are its place in a bitmap of the benchmark,
+#: by which tasks drop most windows that cannot match; the join decides. The
+#: bitmap takes 16 MB for a benchmark of any size.
+FILTER_BITS = 27
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams ounce ounces "
          "pound pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute "
          "minutes hour hours day days week weeks month months year years cent cents dollar dollars "
@@ -136,8 +137,8 @@ def _cut_windows(words: Words, symbols: np.ndarray, first: np.ndarray, held: np.
         if template:  # a short question's template would fit too many texts
             keep &= end - place >= WINDOW
     if wanted is not None:
-        at = np.searchsorted(wanted, total)
-        keep &= (at < len(wanted)) & (wanted[np.minimum(at, len(wanted) - 1)] == total)
+        bit = (total >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        keep &= (wanted[bit >> 3] >> (bit & 7) & 1).astype(bool)
     at = np.flatnonzero(keep)
     slots = np.zeros((len(at), WINDOW), np.uint64)
     if len(at):
@@ -169,6 +170,18 @@ def _windows(rows: DataFrame, kinds: list[int] | None = None, wanted: np.ndarray
     return rows.select("id", "text").mapInArrow(find, f"id long, {_ROW}")
 
 
+def _bitmap(items: DataFrame) -> np.ndarray:
+    """The places of the windows' hashes, put together by the tasks in parts of
+    4 KB."""
+    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
+    parts = items.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmap = np.zeros((-(-2 ** FILTER_BITS // 32768), 4096), np.uint8)
+    for row in parts.collect():
+        bitmap[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.ravel()
+
+
 def _replaced(window: dict) -> list[tuple[int, int]]:
     """What the item and the document hold in each slot of a window."""
     return [(old, new) for old, new in zip(window["item_slots"], window["slots"]) if old]
@@ -209,11 +222,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = _windows(benchmark.select(F.col("item_id").cast("long").alias("id"),
                                       whole_text().alias("text"))).distinct()
-    sizes = {r["kind"]: r["count"] for r in items.groupBy("kind").count().collect()}
-    n, kinds, wanted = sum(sizes.values()), sorted(sizes), None
-    if n <= FILTER_WINDOWS:
-        wanted = np.sort(np.array([r["hash"] for r in items.select("hash").distinct().collect()],
-                                  np.int64).view(np.uint64))
+    kinds, wanted = sorted(r["kind"] for r in items.select("kind").distinct().collect()), _bitmap(items)
     items = items.select(F.col("id").alias("item_id"), "hash", F.col("place").alias("item_place"),
                          F.col("end").alias("item_end"), F.col("slots").alias("item_slots"))
     items = items.join(items.groupBy("item_id").agg(F.max("item_end").alias("words")), "item_id")
