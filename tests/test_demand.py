@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from datetime import date, datetime
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import demand, series, slices
 from wattline.sources import sinks
-from wattline.streaming.totals import UsageTotals
+from wattline.streaming.totals import UsageTotals, arrived_lines
 
 
 def at(text):
@@ -134,3 +136,17 @@ def test_deliveries_bring_totals_up_to_date_and_list_changes(spark, tmp_path):
     assert got == {("B", at("03-01T00:00")): (1, 7.0), ("A", at("03-01T00:00")): (1, None), ("A", at("03-02T00:00")): (1, 1.0)}
     assert {(r.delivery, r.day.day, r.total_usage, r.previous_usage) for r in daily.changes().collect()} == {
         ("1", 1, 5.0, None), ("1", 2, 1.0, None), ("2", 1, 7.0, 5.0)}
+
+
+def test_delivered_lines_move_once(spark):
+    lines = spark.createDataFrame(
+        [(1, "A", 7, "1/3/2018 0:15", 1.0, at("03-02T00:00")), (1, "A", 8, "01/03/2018 00:15", 2.0, at("03-03T00:00")),
+         (1, "A", 8, None, 9.0, at("03-03T00:00"))],
+        "meter_id long, site_code string, upload_id long, date string, usage_kwh double, received_at timestamp")
+    arrived = arrived_lines(lines)
+    assert [(r.reading_time, r.upload_id, r.usage_kwh, r.month) for r in arrived.collect()] == [
+        (at("03-01T00:15"), 8, 2.0, date(2018, 3, 1))]
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        arrived.explain()
+    assert shown.getvalue().count("Exchange") == 1

@@ -49,16 +49,27 @@ def write_parts(df: DataFrame, path: str, *columns: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
-def latest_lines(lines: DataFrame) -> DataFrame:
+def latest_lines(lines: DataFrame, *groups: str) -> DataFrame:
     """One line for each meter and reading time: the latest arrival's. Of lines
-    tied on their arrival, each column's smallest non-null value counts."""
+    tied on their arrival, each column's smallest non-null value counts.
+    `groups` names columns that follow from the meter and time, to keep."""
     at = F.max(F.struct("received_at", "upload_id"))
-    return lines.groupBy("meter_id", "reading_time").agg(
+    return lines.groupBy(*groups, "meter_id", "reading_time").agg(
         at["received_at"].alias("received_at"), at["upload_id"].alias("upload_id"),
         arrival_value(F.col("site_code")).alias("site_code"),
         arrival_value(C.nan_to_null("usage_kwh")).alias("usage_kwh"))
 
 
+def arrived_lines(readings: DataFrame) -> DataFrame:
+    """The latest line of each meter and reading time among delivered readings.
+    Dealt out by month and meter, lines move once: copies meet, and each task
+    writes whole parts of a few months."""
+    dated = with_reading_time(readings.where(F.col("date").isNotNull())).select(
+        "meter_id", "reading_time", "received_at", "upload_id", "site_code", "usage_kwh",
+        C.month_start("reading_time").alias("month"))
+    return latest_lines(dated.repartition("month", "meter_id"), "month")
+
+
 class UsageTotals:
     """n_readings and total_usage for each group of `keys`, stored in `folder`.
 
@@ -87,18 +98,20 @@ class UsageTotals:
     def update(self, delivery: str, readings: DataFrame) -> None:
         """Take in the lines of a delivery, with their dates as text."""
         month, name = F.col("month"), F.col("delivery")
-        arrived = latest_lines(with_reading_time(readings.where(F.col("date").isNotNull())))
-        write_parts(arrived.withColumns({"month": C.month_start("reading_time"), "delivery": F.lit(delivery)}),
-                    f"{self.folder}/lines", "month", "delivery")
+        arrived = arrived_lines(readings)
+        (arrived.withColumn("delivery", F.lit(delivery)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month", "delivery").parquet(f"{self.folder}/lines"))
         lines = read_if_stored(self.spark, f"{self.folder}/lines", _LINES)
         delivered = with_groups(lines.where(name == delivery))
         months = [r["month"] for r in delivered.select("month").distinct().collect()]  # a few dozen at most
         if not months:
             return
         touched = delivered.select(*self.scope).distinct()
-        known = with_groups(lines.where(month.isin(months))).join(touched, self.scope, "left_semi")
+        # dealt out by meter and day, as the join does, copies meet and a day's total needs no further move
+        known = (with_groups(lines.where(month.isin(months))).join(touched, self.scope, "left_semi")
+                 .repartition("meter_id", "day"))
         energy = F.sum("usage_kwh") if self.digits is None else F.round(F.sum("usage_kwh"), self.digits)
-        fresh = with_groups(latest_lines(known)).groupBy("month", *self.keys).agg(
+        fresh = with_groups(latest_lines(known, "day")).groupBy("month", *self.keys).agg(
             F.count(F.lit(1)).alias("n_readings"), energy.alias("total_usage"))
 
         before = read_if_stored(self.spark, f"{self.folder}/totals", self._totals).where(month.isin(months))
