@@ -107,8 +107,10 @@ class UsageTotals:
         if not months:
             return
         touched = delivered.select(*self.scope).distinct()
+        # hours or days alone are few, however many meters there are
+        within = touched if "meter_id" in self.scope else F.broadcast(touched)
         # dealt out by meter and day, as the join does, copies meet and a day's total needs no further move
-        known = (with_groups(lines.where(month.isin(months))).join(touched, self.scope, "left_semi")
+        known = (with_groups(lines.where(month.isin(months))).join(within, self.scope, "left_semi")
                  .repartition("meter_id", "day"))
         energy = F.sum("usage_kwh") if self.digits is None else F.round(F.sum("usage_kwh"), self.digits)
         fresh = with_groups(latest_lines(known, "day")).groupBy("month", *self.keys).agg(
