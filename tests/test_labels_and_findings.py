@@ -3,6 +3,8 @@ copy of the tables with nulls and repeats."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -10,6 +12,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from wattline.operators import quality
 from wattline.operators.dimensions import LOAD_TYPE_LABELS, WEEK_STATUS_LABELS
 from wattline.plans import quality_jobs, report_jobs, schema_jobs
 
@@ -79,3 +82,23 @@ def test_findings_of_every_meter(spark, odd_dir, lines):
         assert row.n_day_mismatch == n["day_mismatch"] + n["no_day"]
         assert row.n_repeats == n["rows"] - len(different[row.meter_id])
     assert not found
+
+
+def steps_before_the_first_shuffle(df):
+    """The plan's steps that each task does on the rows it reads."""
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        df.explain()
+    return shown.getvalue().rpartition("Exchange")[2]
+
+
+def test_quality_report_groups_lines_only_after_dealing_them_out(spark):
+    line = "1L meter_id, {} date, {} usage_kwh, 90D lagging_current_power_factor, 'Weekday' week_status, {} day_of_week, {} load_type"
+    lines = [("'01/01/2018 00:15'", "1D", "' monday'", "'light_load'")] * 3 + [
+        ("'01/01/2018 00:16'", "CAST(NULL AS DOUBLE)", "'Friday'", "'x'"), ("CAST(NULL AS STRING)", "2D", "'Friday'", "NULL")]
+    raw = spark.sql(" UNION ALL ".join("SELECT " + line.format(*x) for x in lines))
+    report = quality.data_quality_report(raw)
+    assert report.first().asDict() == {
+        "meter_id": 1, "n_rows": 5, "n_null_date": 1, "n_null_usage": 1, "n_null_pf": 0, "n_day_mismatch": 2,
+        "n_repeats": 2, "n_off_grid": 1, "n_unknown_load": 2}
+    assert "Aggregate" not in steps_before_the_first_shuffle(report)
