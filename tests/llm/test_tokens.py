@@ -6,10 +6,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from wattline.llm import packing, token_files
-from wattline.llm.tokens import tokenizer_path
+from wattline.llm.tokens import runs, tokenizer_path
 
 TEXTS = ["plain words here", None, "", " lead", "two  gaps\n\n and\ttabs ", "it's  'll", "Σας ΟΔΟΣ İ",
          "a|b | c <|endoftext|> d", "trailing\n", "word " * 5000, "same", "same", "x" * 3000, "é ́ x"]
@@ -42,6 +43,14 @@ def test_sequences_are_equally_long_and_masked(tmp_path):
         (5, list(range(1, 12))), (None, [0, 1, 2])]
 
 
+def test_batches_are_encoded_in_short_runs():
+    texts = ["", "é" * 300_000, "a" * 500_000, "", "b" * 3_000_000, "c", *["d" * 1000] * 5000, ""]
+    parts = [r["text"].to_pylist() for r in runs(pa.RecordBatch.from_pydict({"text": texts}))]
+    assert [t for part in parts for t in part] == texts
+    assert all(sum(len(t.encode()) for t in part[:-1]) < 1 << 20 for part in parts)
+    assert list(runs(pa.RecordBatch.from_pydict({"text": pa.array([], pa.string())}))) == []
+
+
 def test_empty_tables(spark, docs_of, folder_of):
     folder = folder_of(documents=docs_of([]))
     assert token_files.token_file_round_trip(spark, folder).count() == 0

@@ -39,10 +39,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, spaced: bool = False, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, end = encoder(tokenizer, spaced), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            doc_ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            for low, high in runs(texts):
+            for run in runs(batch):
                 rows = []
-                for doc_id, ids in zip(doc_ids[low:high], codec.encode(texts[low:high])):
+                for doc_id, ids in zip(run["doc_id"].to_pylist(), codec.encode(run["text"].to_pylist())):
                     ids += end
                     n = len(ids) // 4
                     rows += [(doc_id, at, min(sequence, n - at), ids[4 * at:4 * (at + sequence)], n)

@@ -133,9 +133,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         end = np.array([end_id], np.uint32)
         path = f"{folder}/{uuid.uuid4().hex}.arrow"
         for batch in batches:
-            ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            for low, high in runs(texts):
-                for doc_id, got in zip(ids[low:high], codec.encode(texts[low:high])):
+            for run in runs(batch):
+                for doc_id, got in zip(run["doc_id"].to_pylist(), codec.encode(run["text"].to_pylist())):
                     if out is None:
                         wide = codec.tokenizer.get_vocab_size() > 1 << 16
                         out = SequenceWriter(path, wide)

@@ -160,13 +160,16 @@ def encoder(path: str, spaced: bool) -> Encoder:
     return Encoder(path, spaced)
 
 
-def runs(texts: list[str], size: int = 8 << 20):
-    """Cut a list of texts into runs of about `size` characters."""
-    at = total = 0
-    for i, text in enumerate(texts):
-        total += len(text)
-        if total >= size:
-            yield at, i + 1
-            at, total = i + 1, 0
-    if at < len(texts):
-        yield at, len(texts)
+def runs(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch with a column text into runs of about `size` bytes of text.
+
+    Taking a text apart needs many times its size, and a worker process keeps
+    the most memory it ever needed, so long runs would burden all later work.
+    """
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        to = min(int(np.searchsorted(ends, before + size)) + 1, len(ends))
+        yield batch.slice(at, to - at)
+        at = to
