@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from wattline.sources.logger_files import load_logger_files
+from wattline.sources.logger_files import file_headers, load_logger_files
 
 FILES = {
     1: "date,Usage_kWh,CO2(tCO2),WeekStatus,Day_of_week,Load_Type\n"
@@ -30,3 +30,17 @@ def test_files_load_by_their_own_headers(spark, tmp_path):
         (2, 20, datetime(2018, 2, 2, 1, 30), 7.0, None, None, "Medium_Load")], key=str)
     assert dict(map(tuple, load.set_aside.collect())) == {
         3: "names a column twice", 4: "lacks day_of_week", 5: "not a real time: 31/02/2018 00:15"}
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    for upload in range(300):
+        folder = tmp_path / f"upload_id={upload}"
+        folder.mkdir()
+        (folder / "readings.csv").write_text(FILES[1])
+    spark.sparkContext.setJobGroup("listing", "")
+    headers = file_headers(spark, str(tmp_path))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert headers.where("reason IS NULL").count() == 300
