@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.operators import approx, cleaning, current
+from wattline.operators import approx, cleaning, current, quality
 from wattline.plans import etl, report_jobs, schema_jobs
 from wattline.sources import sinks
 from wattline.sources.csv import read_readings_csv
@@ -266,3 +266,19 @@ def test_header_checks(spark):
     renamed = {(r["upload_id"], r["position"]): r["column_name"]
                for r in uploads.renamed_header_names(ups).collect()}
     assert renamed[(1, 5)] == "week_status" and renamed[(2, 4)] == "week_status"
+
+
+def test_reports_group_a_large_table_in_short_splits(spark, tmp_path):
+    spark.range(0, 3_000_000, 1, 3).select(F.xxhash64("id").alias("x")).write.parquet(f"{tmp_path}/table")
+    stored = spark.read.parquet(f"{tmp_path}/table")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # as if the table filled whole splits
+    spark.sparkContext.setJobGroup("reports", "")
+    try:
+        etl.store_reports(spark, etl.EtlResult(stored, {"n": quality.duplicate_count(stored)}), f"{tmp_path}/reports")
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    first = min(s for j in tracker.getJobIdsForGroup("reports") for s in tracker.getJobInfo(j).stageIds)
+    assert tracker.getStageInfo(first).numTasks >= 3
+    assert spark.read.parquet(f"{tmp_path}/reports/n").first()[0] == 0
