@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import demand, series, slices
 from wattline.sources import sinks
+from wattline.streaming import readings as streams
 from wattline.streaming.totals import UsageTotals, arrived_lines
 
 
@@ -150,3 +151,24 @@ def test_delivered_lines_move_once(spark):
     assert shown.getvalue().count("Exchange") == 1
     assert [(r.reading_time, r.upload_id, r.usage_kwh, r.month) for r in arrived.collect()] == [
         (at("03-01T00:15"), 8, 2.0, date(2018, 3, 1))]
+
+
+def test_copies_count_once_in_new_and_known_months(spark, tmp_path):
+    def lines(*rows):
+        return spark.createDataFrame([(1, "a", u, date, usage, datetime(2018, 5, at)) for u, date, usage, at in rows],
+                                     "meter_id long, site_code string, upload_id long, date string, usage_kwh double, "
+                                     "received_at timestamp")
+
+    daily = UsageTotals(spark, str(tmp_path / "daily"))
+    daily.update("1", lines((1, "1/3/2018 0:00", 5.0, 1), (1, "1/3/2018 0:15", 1.0, 1)))
+    daily.update("2", lines((2, "1/3/2018 0:00", 7.0, 2), (2, "1/4/2018 0:00", 2.0, 2), (3, "1/4/2018 0:00", 3.0, 2)))
+    assert sorted(map(tuple, daily.read().collect())) == [(1, date(2018, 3, 1), 2, 8.0), (1, date(2018, 4, 1), 1, 3.0)]
+
+
+def test_batches_hold_only_columns_in_use(spark, tmp_path):
+    spark.range(1).selectExpr("id AS meter_id", "'1/3/2018 0:00' AS date", "'a note' AS obs").write.parquet(
+        f"{tmp_path}/landing")
+    seen = []
+    streams._run_batches(streams.arrivals(spark, f"{tmp_path}/landing"), f"{tmp_path}/checkpoint",
+                          lambda batch, name: seen.append(set(batch.columns)))
+    assert seen == [{"meter_id", "site_code", "upload_id", "date", "usage_kwh", "received_at"}]

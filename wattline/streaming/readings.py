@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from wattline.config import PEAK_LIMIT_KWH
 from wattline.operators.cleaning import clean_readings
-from wattline.streaming.totals import UsageTotals, first_alerts, read_alerts
+from wattline.streaming.totals import LINE_COLUMNS, UsageTotals, first_alerts, read_alerts
 
 READINGS_SCHEMA = (
     "meter_id bigint, site_code string, upload_id bigint, date string, usage_kwh double, "
@@ -68,8 +68,9 @@ def ingest_readings(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 def _run_batches(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, str], None]) -> None:
     """Hand each micro-batch to `take`, with its number as its name. A batch
-    that is repeated after a failure has the same name and lines."""
-    _run(stream.writeStream.option("checkpointLocation", checkpoint)
+    that is repeated after a failure has the same name and lines. A batch is read
+    with all columns of its stream, so only those in use are left in it."""
+    _run(stream.select(*LINE_COLUMNS).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda batch, number: take(batch, str(number))))
 
 

@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from wattline.functions import columns as C
 from wattline.operators.cleaning import with_reading_time
-from wattline.operators.current import arrival_value
+from wattline.operators.current import arrival_line, arrival_value
 from wattline.session import store_once
 from wattline.sources.sinks import folder_exists
 
 _LINES = ("meter_id long, reading_time timestamp_ntz, received_at timestamp, upload_id long, "
           "site_code string, usage_kwh double, month date, delivery string")
+#: The columns of delivered readings that totals depend on.
+LINE_COLUMNS = ("meter_id", "site_code", "upload_id", "date", "usage_kwh", "received_at")
 #: The columns that totals can be kept by, and their types.
 KEY_TYPES = {"meter_id": "long", "day": "date", "site": "string", "window_start": "timestamp_ntz"}
 
@@ -52,12 +54,14 @@ def write_parts(df: DataFrame, path: str, *columns: str) -> None:
 def latest_lines(lines: DataFrame, *groups: str) -> DataFrame:
     """One line for each meter and reading time: the latest arrival's. Of lines
     tied on their arrival, each column's smallest non-null value counts.
-    `groups` names columns that follow from the meter and time, to keep."""
-    at = F.max(F.struct("received_at", "upload_id"))
+    `groups` names columns that follow from the meter and time, to keep. Lines
+    without a site_code are taken as they are."""
+    # comparing lines takes most of the time, so they are compared once for all columns but the site
+    line = arrival_line(C.nan_to_null("usage_kwh"))
+    site = [arrival_value(F.col("site_code")).alias("site_code")] if "site_code" in lines.columns else []
     return lines.groupBy(*groups, "meter_id", "reading_time").agg(
-        at["received_at"].alias("received_at"), at["upload_id"].alias("upload_id"),
-        arrival_value(F.col("site_code")).alias("site_code"),
-        arrival_value(C.nan_to_null("usage_kwh")).alias("usage_kwh"))
+        F.timestamp_micros(-line["at"]).alias("received_at"), (-line["upload"]).alias("upload_id"),
+        *site, line["value"].alias("usage_kwh"))
 
 
 def arrived_lines(readings: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def arrived_lines(readings: DataFrame) -> DataFrame:
     Dealt out by month and meter, lines move once: copies meet, and each task
     writes whole parts of a few months."""
     dated = with_reading_time(readings.where(F.col("date").isNotNull())).select(
-        "meter_id", "reading_time", "received_at", "upload_id", "site_code", "usage_kwh",
+        "reading_time", *[c for c in LINE_COLUMNS if c != "date" and c in readings.columns],
         C.month_start("reading_time").alias("month"))
     return latest_lines(dated.repartition("month", "meter_id"), "month")
 
@@ -98,7 +102,7 @@ class UsageTotals:
     def update(self, delivery: str, readings: DataFrame) -> None:
         """Take in the lines of a delivery, with their dates as text."""
         month, name = F.col("month"), F.col("delivery")
-        arrived = arrived_lines(readings)
+        arrived = arrived_lines(readings if "site" in self.keys else readings.drop("site_code"))
         (arrived.withColumn("delivery", F.lit(delivery)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month", "delivery").parquet(f"{self.folder}/lines"))
         lines = read_if_stored(self.spark, f"{self.folder}/lines", _LINES)
@@ -106,14 +110,20 @@ class UsageTotals:
         months = [r["month"] for r in delivered.select("month").distinct().collect()]  # a few dozen at most
         if not months:
             return
+        # a delivery has one line of each reading, so copies are only in months that others have lines of, too
+        shared = [r["month"] for r in lines.where(month.isin(months) & (name != delivery))
+                  .select("month").distinct().collect()]
+        current = delivered.where(~month.isin(shared))
         touched = delivered.select(*self.scope).distinct()
-        # hours or days alone are few, however many meters there are
-        within = touched if "meter_id" in self.scope else F.broadcast(touched)
-        # dealt out by meter and day, as the join does, copies meet and a day's total needs no further move
-        known = (with_groups(lines.where(month.isin(months))).join(within, self.scope, "left_semi")
-                 .repartition("meter_id", "day"))
+        if shared:
+            # hours or days alone are few, however many meters there are
+            within = touched if "meter_id" in self.scope else F.broadcast(touched)
+            # dealt out by meter and day, as the join does, copies meet and a day's total needs no further move
+            known = (with_groups(lines.where(month.isin(shared))).join(within, self.scope, "left_semi")
+                     .repartition("meter_id", "day"))
+            current = current.unionByName(with_groups(latest_lines(known, "day")), allowMissingColumns=True)
         energy = F.sum("usage_kwh") if self.digits is None else F.round(F.sum("usage_kwh"), self.digits)
-        fresh = with_groups(latest_lines(known, "day")).groupBy("month", *self.keys).agg(
+        fresh = current.groupBy("month", *self.keys).agg(
             F.count(F.lit(1)).alias("n_readings"), energy.alias("total_usage"))
 
         before = read_if_stored(self.spark, f"{self.folder}/totals", self._totals).where(month.isin(months))
