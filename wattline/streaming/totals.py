@@ -54,8 +54,8 @@ def write_parts(df: DataFrame, path: str, *columns: str) -> None:
 def latest_lines(lines: DataFrame, *groups: str) -> DataFrame:
     """One line for each meter and reading time: the latest arrival's. Of lines
     tied on their arrival, each column's smallest non-null value counts.
-    `groups` names columns that follow from the meter and time, to keep. Lines
-    without a site_code are taken as they are."""
+    `groups` names columns that follow from the meter and time, to keep. The
+    site_code is left out where the lines have none."""
     # comparing lines takes most of the time, so they are compared once for all columns but the site
     line = arrival_line(C.nan_to_null("usage_kwh"))
     site = [arrival_value(F.col("site_code")).alias("site_code")] if "site_code" in lines.columns else []
